@@ -80,7 +80,8 @@ filtered AS (
 ranked AS (
     SELECT *, row_number() OVER (
                PARTITION BY customer_id, invoice_no, stock_code, invoice_date, quantity
-               ORDER BY unit_price, description NULLS LAST, country) AS survivor
+               ORDER BY unit_price, description NULLS LAST, country,
+                        stock_code_text NULLS LAST, r_Revenue NULLS LAST) AS survivor
     FROM filtered
 )"""
 
