@@ -58,11 +58,14 @@ def publish(
     root: str,
     tag: str | None = None,
     partition_by: list[str] | None = None,
+    validate=None,
 ) -> str:
     """Write ``df`` as a new version of the table at ``root`` and return its path.
 
     With a ``tag`` (such as a run id) the publish is idempotent: if that version is
     already complete it is returned untouched, so a restarted run does not write twice.
+    ``validate`` receives the staged table read back and may raise to stop the publish;
+    the previous version then stays current and the staging folder is removed.
     """
     spark = df.sparkSession
     if tag is not None:
@@ -77,6 +80,12 @@ def publish(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     fs, hstaging = _fs(spark, staging)
+    if validate is not None:
+        try:
+            validate(spark.read.parquet(staging))
+        except Exception:
+            fs.delete(hstaging, True)
+            raise
     _, hfinal = _fs(spark, final)
     if not fs.rename(hstaging, hfinal):
         raise OSError(f"could not publish {staging} as {final}")
