@@ -99,3 +99,35 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:
         raise FileNotFoundError(f"no published version under {root}")
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
+
+
+BATCH_PREFIX = "batch-"
+
+
+def append_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Add one micro-batch as its own folder under ``root``; a replayed batch id is skipped.
+
+    Committed batches are never rewritten: the folder appears by one rename, and a batch
+    that already has its folder is not written again.
+    """
+    spark = df.sparkSession
+    final = f"{root}/{BATCH_PREFIX}{int(batch_id):010d}"
+    if path_exists(spark, final):
+        return final
+    staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staging)
+    fs, hstaging = _fs(spark, staging)
+    _, hfinal = _fs(spark, final)
+    if not fs.rename(hstaging, hfinal):
+        raise OSError(f"could not add batch {batch_id} under {root}")
+    return final
+
+
+def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+    """All committed batches under ``root`` as one table (empty when there are none)."""
+    fs, hroot = _fs(spark, root)
+    if not fs.exists(hroot) or not any(
+        s.getPath().getName().startswith(BATCH_PREFIX) for s in fs.listStatus(hroot)
+    ):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/{BATCH_PREFIX}*")
