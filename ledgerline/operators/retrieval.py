@@ -248,11 +248,11 @@ def blocked_top_k(
     nq = _blocks(queries.count(), query_block_rows)
     nc = _blocks(index.count(), index_block_rows)
     q = queries.select(
-        F.col("qid").alias("_qid"), F.col("vec").alias("_qvec"), F.pmod(F.xxhash64("qid"), F.lit(nq)).alias("qb"),
+        F.col("qid").alias("_qid"), F.col("vec").alias("_qvec"), F.pmod(F.xxhash64("qid"), F.lit(nq)).cast("int").alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(nc - 1))).alias("cb"),
     )
     c = index.select(
-        F.col("cid").alias("_cid"), F.col("vec").alias("_cvec"), F.pmod(F.xxhash64("cid"), F.lit(nc)).alias("cb"),
+        F.col("cid").alias("_cid"), F.col("vec").alias("_cvec"), F.pmod(F.xxhash64("cid"), F.lit(nc)).cast("int").alias("cb"),
         F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("qb"),
     )
     candidates = (
