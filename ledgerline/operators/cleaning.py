@@ -256,7 +256,7 @@ def silver(bronze_df: DataFrame, salt: str) -> DataFrame:
     if not salt:
         raise ValueError("silver needs a pseudonymisation salt")
     lines = filtered_lines(parse_export(bronze_df))
-    return finish_silver(dedup_by_key(lines), salt)
+    return finish_silver(dedup_by_key(lines, DEDUP_KEY, survivor_order(raw_ties=False)), salt)
 
 
 def hashed_filtered_lines(bronze_df: DataFrame, salt: str) -> DataFrame:

@@ -173,8 +173,10 @@ def index_health(index: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     dup_ids = (
         index.groupBy("chunk_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select(F.count(F.lit(1))).scalar()
     )
+    # Contents are grouped by their SHA-256 and length, so the shuffle carries 70 bytes
+    # per chunk instead of the text itself.
     dup_content = (
-        index.groupBy("content")
+        index.groupBy(F.sha2(F.col("content"), 256), F.length("content"))
         .agg(F.count(F.lit(1)).alias("n"))
         .filter("n > 1")
         .select(F.coalesce(F.sum("n"), F.lit(0)))

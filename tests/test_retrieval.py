@@ -128,3 +128,17 @@ def test_hashing_encoder_is_unit_length_and_shared(spark):
     a, b, z = (np.array(r["embedding"]) for r in rows)
     assert a.shape == (1536,) and abs(np.linalg.norm(a) - 1) < 1e-5
     assert np.allclose(a, b) and not z.any()
+
+
+def test_inverted_file_search_keeps_nine_in_ten_pairs(spark):
+    from ledgerline.operators import ivf
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    index = spark.read.parquet(os.path.join(data_dir, "rag_chunks.parquet"))
+    questions = ops.latest_questions(spark.read.parquet(os.path.join(data_dir, "question_log.parquet")))
+    exact = {tuple(r) for r in ops.search_index(index, questions).select("question_id", "id").collect()}
+    approx = ivf.approx_search_index(index, questions, exact_below=0).select("question_id", "id", "score", "rank")
+    got = approx.collect()
+    assert len({(r["question_id"], r["id"]) for r in got} & exact) >= 0.9 * len(exact)
+    scores = {(r["question_id"], r["id"]): r["score"] for r in ops.search_index(index, questions).collect()}
+    assert all(abs(scores[(r["question_id"], r["id"])] - r["score"]) < 1e-9 for r in got if (r["question_id"], r["id"]) in scores)
