@@ -298,3 +298,24 @@ def latest_questions(question_log: DataFrame) -> DataFrame:
     """One row per question id (logged copies are identical)."""
     return question_log.dropDuplicates(["question_id"])
 
+
+
+def vector_top_k(index: DataFrame, queries: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Exact cosine top-``k`` of ``index (id, embedding)`` for ``queries (query_id, embedding)``.
+
+    Zero vectors are left out on both sides; ``score`` is the cosine similarity rounded
+    to 6 places, ties broken by the smaller id.
+    """
+    hits = blocked_top_k(
+        scorable(queries).select(F.col("query_id").alias("qid"), F.col("embedding").alias("vec")),
+        scorable(index).select(F.col("id").alias("cid"), F.col("embedding").alias("vec")),
+        k,
+    )
+    return hits.select(F.col("qid").alias("query_id"), "rank", F.col("cid").alias("id"), "score")
+
+
+def search_text(index: DataFrame, questions: DataFrame, k: int = DEFAULT_K, encoder=None) -> DataFrame:
+    """Embed each question's text with the index's encoder, then return its ``k`` nearest
+    chunks (``question_id, rank, id, chunk_id, source, section, content, score``)."""
+    embedded = embed_text(questions.select("question_id", "question"), "question", encoder)
+    return search_index(index, embedded, k)

@@ -103,8 +103,17 @@ def build_index(files: DataFrame, index_root: str, encoder=None, dim: int = EMBE
     chunks = retrieval.chunk_ids(retrieval.chunk_markdown(retrieval.markdown_docs(files)))
     embedded = retrieval.embed_text(chunks, "content", encoder, dim)
     stamped = embedded.withColumn("created_at", F.current_timestamp() if at is None else F.lit(at).cast("timestamp"))
+    return index_overwrite(stamped, index_root, dim)
+
+
+def index_overwrite(chunks: DataFrame, index_root: str, dim: int = EMBEDDING_DIM) -> str | None:
+    """Replace the index with ``chunks`` (ids, vectors and ``created_at`` already set).
+
+    Ids must be unique and every vector ``dim`` long; an empty set of chunks leaves the
+    old index in place and returns None.
+    """
     try:
-        return publish(stamped.select(*INDEX_COLUMNS), index_root, validate=_validate_index(dim))
+        return publish(chunks.select(*INDEX_COLUMNS), index_root, validate=_validate_index(dim))
     except EmptyIndexError:
         return None
 

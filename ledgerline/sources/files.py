@@ -43,12 +43,16 @@ def markdown_folder_scan(spark: SparkSession, folder: str) -> DataFrame:
     name filter is case-sensitive, so ``.MD`` files are skipped.
     """
     return (
-        spark.read.option("wholetext", True)
-        .option("pathGlobFilter", "*.md")
-        .text(folder)
+        spark.read.text(folder, wholetext=True, pathGlobFilter="*.md")
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("value").alias("text"),
             F.col("_metadata.file_modification_time").alias("modified_at"),
         )
     )
+
+
+def markdown_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``*.md`` file of a folder as ``(source, text)``, ``source`` being the file name."""
+    files = markdown_folder_scan(spark, folder)
+    return files.select(F.substring_index(F.col("path"), "/", -1).alias("source"), "text")

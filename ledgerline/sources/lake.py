@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources.jdbc import jdbc_overwrite
+
 VERSION_PREFIX = "version-"
 
 
@@ -131,3 +133,21 @@ def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     ):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/{BATCH_PREFIX}*")
+
+
+def parquet_overwrite(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Replace the table at ``root`` with ``df``: a new complete version, swapped in at once."""
+    return publish(df, root, partition_by=partition_by)
+
+
+def publish_tables(tables: dict[str, DataFrame], root: str, jdbc: dict | None = None) -> dict[str, str]:
+    """Publish each named result under ``root/<name>``, mirror it to JDBC when configured,
+    and register the written rows as a view of that name."""
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = publish(df, f"{root}/{name}")
+        written = df.sparkSession.read.parquet(paths[name])
+        if jdbc:
+            jdbc_overwrite(written, jdbc["url"], name, jdbc.get("options"))
+        written.createOrReplaceTempView(name)
+    return paths
