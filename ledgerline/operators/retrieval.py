@@ -29,10 +29,18 @@ from ledgerline.schemas import EMBEDDING_DIM
 
 INTRODUCTION = "Introduction"
 DEFAULT_K = 4
-# Rows per block of the blocked search; a block pair is scored in one numpy product.
-QUERY_BLOCK_ROWS = 2048
-INDEX_BLOCK_ROWS = 8192
+# Rows per block of the blocked search. Every index row is copied once per query block
+# and every query once per index block, so large blocks keep the copies few; the index
+# block is scored in slices, so a task holds at most a block of vectors and one
+# query-block-by-slice similarity matrix (16384 x 1024 doubles, 128 MiB).
+QUERY_BLOCK_ROWS = 16384
+INDEX_BLOCK_ROWS = 16384
+SLICE_ROWS = 1024
 SCORE_PLACES = 6
+# Ids must stay below this bound to share one 64-bit ranking key with the score.
+_ID_SPAN = 1 << 42
+# Ranking key of a pair that must not be returned (negating it cannot overflow).
+_NO_PAIR = np.iinfo(np.int64).min + 1
 
 
 # --------------------------------------------------------------------------- documents
@@ -199,32 +207,56 @@ def index_health(index: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
 _CANDIDATES = "qid long, cid long, score double"
 
 
-def _block_top_k(k: int, exclude_self: bool):
+def _top_k_rows(keys: np.ndarray, k: int) -> np.ndarray:
+    """Column indices of the ``k`` largest keys of each row, largest first."""
+    if keys.shape[1] > k:
+        part = np.argpartition(-keys, k - 1, axis=1)[:, :k]
+    else:
+        part = np.tile(np.arange(keys.shape[1]), (keys.shape[0], 1))
+    picked = np.take_along_axis(keys, part, axis=1)
+    order = np.argsort(-picked, axis=1, kind="stable")
+    return np.take_along_axis(part, order, axis=1)
+
+
+def _block_top_k(k: int, exclude_self: bool, slice_rows: int = SLICE_ROWS):
+    """Score one block pair and keep each query's best ``k`` (score, then smaller id).
+
+    The index block is scored in slices of ``slice_rows`` so the similarity matrix stays
+    small; a running best-``k`` per query is merged with each slice. Ranking uses one
+    integer key per pair: the score rounded to 6 places, then the id reversed.
+    """
+
     def score(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "cid": pd.Series([], dtype="int64"),
+                              "score": pd.Series([], dtype="float64")})
         if q.empty or c.empty:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "cid": pd.Series([], dtype="int64"),
-                                 "score": pd.Series([], dtype="float64")})
+            return empty
         qv = np.stack(q.iloc[:, 1].to_numpy()).astype(np.float64)
-        cv = np.stack(c.iloc[:, 1].to_numpy()).astype(np.float64)
         qv /= np.linalg.norm(qv, axis=1, keepdims=True)
-        cv /= np.linalg.norm(cv, axis=1, keepdims=True)
-        sims = qv @ cv.T
         qids = q.iloc[:, 0].to_numpy(np.int64)
-        cids = c.iloc[:, 0].to_numpy(np.int64)
-        if exclude_self:
-            sims[qids[:, None] == cids[None, :]] = -np.inf
-        rounded = np.round(sims, SCORE_PLACES)
-        take = min(k, len(cids))
-        out_q, out_c, out_s = [], [], []
-        for i in range(len(qids)):
-            order = np.lexsort((cids, -rounded[i]))[:take]
-            keep = order[np.isfinite(rounded[i][order])]
-            out_q.append(np.full(len(keep), qids[i]))
-            out_c.append(cids[keep])
-            out_s.append(sims[i][keep])
-        return pd.DataFrame(
-            {"qid": np.concatenate(out_q), "cid": np.concatenate(out_c), "score": np.concatenate(out_s)}
-        )
+        cids_all = c.iloc[:, 0].to_numpy(np.int64)
+        vecs = c.iloc[:, 1].to_numpy()
+        best_key = np.full((len(qids), 0), _NO_PAIR, dtype=np.int64)
+        best_cid = np.zeros((len(qids), 0), dtype=np.int64)
+        best_sim = np.zeros((len(qids), 0), dtype=np.float64)
+        for lo in range(0, len(cids_all), slice_rows):
+            cv = np.stack(vecs[lo : lo + slice_rows]).astype(np.float64)
+            cv /= np.linalg.norm(cv, axis=1, keepdims=True)
+            cids = cids_all[lo : lo + slice_rows]
+            sims = qv @ cv.T
+            keys = np.rint(sims * 10**SCORE_PLACES).astype(np.int64) * _ID_SPAN - cids[None, :]
+            if exclude_self:
+                keys[qids[:, None] == cids[None, :]] = _NO_PAIR
+            all_key = np.concatenate([best_key, keys], axis=1)
+            all_cid = np.concatenate([best_cid, np.broadcast_to(cids, sims.shape)], axis=1)
+            all_sim = np.concatenate([best_sim, sims], axis=1)
+            top = _top_k_rows(all_key, k)
+            best_key = np.take_along_axis(all_key, top, axis=1)
+            best_cid = np.take_along_axis(all_cid, top, axis=1)
+            best_sim = np.take_along_axis(all_sim, top, axis=1)
+        keep = best_key > _NO_PAIR
+        rows = np.repeat(qids, best_key.shape[1]).reshape(best_key.shape)
+        return pd.DataFrame({"qid": rows[keep], "cid": best_cid[keep], "score": best_sim[keep]})
 
     return score
 
@@ -240,6 +272,7 @@ def blocked_top_k(
     exclude_self: bool = False,
     query_block_rows: int = QUERY_BLOCK_ROWS,
     index_block_rows: int = INDEX_BLOCK_ROWS,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Exact cosine top-``k`` of ``index (cid, vec)`` for every ``queries (qid, vec)`` row.
 
@@ -258,7 +291,9 @@ def blocked_top_k(
         F.explode(F.sequence(F.lit(0), F.lit(nq - 1))).alias("qb"),
     )
     candidates = (
-        q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(_block_top_k(k, exclude_self), _CANDIDATES)
+        q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(
+            _block_top_k(k, exclude_self, slice_rows), _CANDIDATES
+        )
     )
     rounded = candidates.withColumn("score", F.round("score", SCORE_PLACES))
     order = Window.partitionBy("qid").orderBy(F.desc("score"), F.asc("cid"))

@@ -117,7 +117,8 @@ def test_blocked_search_equals_single_block(spark, sf_small):
     c = vecs.selectExpr("id AS cid", "embedding AS vec")
     one = ops.blocked_top_k(q, c, 3).select("qid", "cid", "rank").collect()
     many = ops.blocked_top_k(q, c, 3, query_block_rows=2, index_block_rows=2).select("qid", "cid", "rank").collect()
-    assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+    sliced = ops.blocked_top_k(q, c, 3, slice_rows=1).select("qid", "cid", "rank").collect()
+    assert sorted(map(tuple, one)) == sorted(map(tuple, many)) == sorted(map(tuple, sliced))
 
 
 def test_hashing_encoder_is_unit_length_and_shared(spark):
