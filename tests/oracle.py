@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import glob
 import math
 import os
@@ -20,36 +22,25 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    """A comparable form of a value from either engine: floats to 6 places, times naive UTC."""
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
     if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        return v.tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
-    if hasattr(v, "isoformat"):
-        try:
-            import datetime as dt
-
-            if isinstance(v, dt.datetime) and v.tzinfo is not None:
-                v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        except Exception:
-            pass
+        return v.tz_convert("UTC").tz_localize(None).isoformat() if v.tzinfo else v.isoformat()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "tolist"):
         return tuple(v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(v)
-    try:
-        import decimal
-
-        if isinstance(v, decimal.Decimal):
-            return round(float(v), 6)
-    except Exception:
-        pass
     return v
 
 
