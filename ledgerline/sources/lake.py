@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.sources.jdbc import jdbc_overwrite
 
 VERSION_PREFIX = "version-"
+# Writes land here first; readers only ever list complete ``version-*`` folders.
+STAGING_PREFIX = "staging-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -76,7 +78,7 @@ def publish(
             return done
     tag = tag or uuid.uuid4().hex[:12]
     final = f"{root}/{VERSION_PREFIX}{time.time_ns():020d}-{tag}"
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    staging = f"{root}/{STAGING_PREFIX}{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -116,7 +118,7 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> str:
     final = f"{root}/{BATCH_PREFIX}{int(batch_id):010d}"
     if path_exists(spark, final):
         return final
-    staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    staging = f"{root}/{STAGING_PREFIX}{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
     fs, hstaging = _fs(spark, staging)
     _, hfinal = _fs(spark, final)
