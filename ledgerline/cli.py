@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_silver_upsert(
             spark, args.landing, args.root, f"{args.root}/_checkpoint", salt, files_per_batch=args.files_per_batch
         )
-        read_latest(spark, f"{args.root}/monthly_sales").orderBy("sale_month").show(200)
+        jobs.read_stream_monthly(spark, args.root).orderBy("sale_month").show(200)
 
 
 if __name__ == "__main__":

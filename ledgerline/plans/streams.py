@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import usage
 from ledgerline.plans.sales import MONTHLY_SALES_SQL
 from ledgerline.plans.tables import SALES_CLEAN_SQL, salt_of
-from ledgerline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
+from ledgerline.schemas import BRONZE_SCHEMA
 from ledgerline.session import new_work_dir
 from ledgerline.sources.files import read_table
 from ledgerline.sources.lake import read_latest
@@ -23,13 +23,13 @@ def streaming_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "silver-stream")
     jobs.run_silver_upsert(spark, data_dir, root, f"{root}/checkpoint", salt_of(spark), glob="retail_lines.parquet")
-    return read_latest(spark, f"{root}/silver", SILVER_SCHEMA)
+    return jobs.read_stream_silver(spark, root)
 
 
 def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "monthly-stream")
     jobs.run_silver_upsert(spark, data_dir, root, f"{root}/checkpoint", salt_of(spark), glob="retail_lines.parquet")
-    return read_latest(spark, f"{root}/monthly_sales", jobs.MONTHLY_SCHEMA)
+    return jobs.read_stream_monthly(spark, root)
 
 
 def streaming_question_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,3 +153,63 @@ def publish_tables(tables: dict[str, DataFrame], root: str, jdbc: dict | None =
             jdbc_overwrite(written, jdbc["url"], name, jdbc.get("options"))
         written.createOrReplaceTempView(name)
     return paths
+
+
+PART_PREFIX = "part-"
+
+
+def publish_parts(df: DataFrame, root: str, label_col: str, tag: str) -> list[str]:
+    """Publish ``df`` as new versions of the parts named by ``label_col`` under ``root``.
+
+    Only the parts present in ``df`` change; each is staged in one write and swapped in
+    with its own rename, so a reader sees every part at its old or new version. A part
+    that already holds a version with ``tag`` keeps it (a replayed batch writes nothing).
+    """
+    spark = df.sparkSession
+    staging = f"{root}/{STAGING_PREFIX}{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(label_col).parquet(staging)
+    fs, hstaging = _fs(spark, staging)
+    published = []
+    for status in fs.listStatus(hstaging):
+        name = status.getPath().getName()
+        if not status.isDirectory() or "=" not in name:
+            continue
+        label = name.split("=", 1)[1]
+        part_root = f"{root}/{PART_PREFIX}{label}"
+        done = find_version(spark, part_root, tag)
+        if done:
+            published.append(done)
+            continue
+        fs.mkdirs(_fs(spark, part_root)[1])
+        final = f"{part_root}/{VERSION_PREFIX}{time.time_ns():020d}-{tag}"
+        if not fs.rename(status.getPath(), _fs(spark, final)[1]):
+            raise OSError(f"could not publish part {label} under {root}")
+        published.append(final)
+    fs.delete(hstaging, True)
+    return published
+
+
+def part_versions(spark: SparkSession, root: str, labels: list[str] | None = None) -> list[str]:
+    """Latest complete version of each part under ``root`` (or of the given labels)."""
+    fs, hroot = _fs(spark, root)
+    if not fs.exists(hroot):
+        return []
+    paths = []
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(PART_PREFIX)):
+            continue
+        if labels is not None and name[len(PART_PREFIX):] not in labels:
+            continue
+        latest = latest_version(spark, f"{root}/{name}")
+        if latest:
+            paths.append(latest)
+    return paths
+
+
+def read_parts(spark: SparkSession, root: str, schema, labels: list[str] | None = None) -> DataFrame:
+    """The parts under ``root`` at their latest versions, as one table."""
+    paths = part_versions(spark, root, labels)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ledgerline.operators import cleaning, sales, usage
 from ledgerline.schemas import RAW_SCHEMA, SILVER_SCHEMA
-from ledgerline.sources.lake import append_batch, latest_version, publish, read_batches, read_latest
+from ledgerline.sources.lake import append_batch, latest_version, publish, publish_parts, read_batches, read_latest, read_parts
 
 MONTHLY_SCHEMA = "sale_month timestamp, invoices_count long, revenue double, items_sold double"
 QUESTION_SCHEMA = T.StructType(
@@ -66,12 +66,38 @@ def _current(spark: SparkSession, root: str, schema) -> DataFrame:
     return read_latest(spark, root, schema) if latest_version(spark, root) else _empty(spark, schema)
 
 
-def refresh_months(spark: SparkSession, silver: DataFrame, monthly_root: str, months: DataFrame, tag: str) -> str:
-    """Recompute the monthly rows of ``months`` from silver and publish the monthly table."""
-    stored = _current(spark, monthly_root, MONTHLY_SCHEMA)
-    fresh = sales.monthly_sales(silver.join(F.broadcast(months), "sale_month", "left_semi"))
-    kept = stored.join(F.broadcast(months), "sale_month", "left_anti")
-    return publish(kept.unionByName(fresh.select(*kept.columns)), monthly_root, tag=tag)
+MONTH_LABEL = "_month"
+
+
+def month_label(col: str = "sale_month"):
+    return F.date_format(F.col(col), "yyyy-MM")
+
+
+def read_stream_silver(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame:
+    """Streaming silver: every month at its latest version (or only ``months``)."""
+    return read_parts(spark, f"{root}/silver", SILVER_SCHEMA, months)
+
+
+def upsert_batch(spark: SparkSession, root: str, incoming: DataFrame, tag: str, monthly: bool = True) -> None:
+    """Merge cleaned silver rows into the months they fall in, then their monthly rows.
+
+    Only the touched months are read, merged and rewritten, so a batch costs what its
+    months hold rather than the whole table. The list of touched months is small (one
+    entry per calendar month) and is the only thing collected.
+    """
+    touched = [r[0] for r in incoming.select(month_label()).distinct().collect()]
+    if not touched:
+        return
+    stored = read_stream_silver(spark, root, touched)
+    merged = cleaning.merge_silver(stored, incoming).withColumn(MONTH_LABEL, month_label())
+    publish_parts(merged, f"{root}/silver", MONTH_LABEL, tag)
+    if monthly:
+        fresh = sales.monthly_sales(read_stream_silver(spark, root, touched))
+        publish_parts(fresh.withColumn(MONTH_LABEL, month_label()), f"{root}/monthly_sales", MONTH_LABEL, tag)
+
+
+def read_stream_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return read_parts(spark, f"{root}/monthly_sales", MONTHLY_SCHEMA)
 
 
 def run_silver_upsert(
@@ -80,22 +106,15 @@ def run_silver_upsert(
 ) -> None:
     """Clean each arriving batch and upsert it into silver by the dedup key.
 
-    With ``monthly`` the monthly sales table is kept current too: only the months a
-    batch touches are recomputed from the merged silver. A month (at most a few hundred
-    per table) fits a broadcast, so the recompute prunes silver without a shuffle join.
+    Silver is stored as one versioned folder per sale month; a batch rewrites only the
+    months its lines fall in (late lines reopen their own month), and with ``monthly``
+    the monthly sales rows of those months are recomputed from the merged lines.
     """
     if not salt:
         raise ValueError("the silver stream needs a pseudonymisation salt")
-    silver_root, monthly_root = f"{root}/silver", f"{root}/monthly_sales"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch{batch_id}"
-        incoming = cleaning.clean_batch(cleaning.bronze(batch), salt)
-        merged = cleaning.merge_silver(_current(spark, silver_root, SILVER_SCHEMA), incoming)
-        path = publish(merged, silver_root, tag=tag)
-        if monthly:
-            touched = incoming.select("sale_month").distinct()
-            refresh_months(spark, spark.read.schema(SILVER_SCHEMA).parquet(path), monthly_root, touched, tag)
+        upsert_batch(spark, root, cleaning.clean_batch(cleaning.bronze(batch), salt), f"batch{batch_id}", monthly)
 
     stream = file_stream(spark, folder, RAW_SCHEMA, glob, files_per_batch)
     query = (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, sales, usage
 from ledgerline.plans.tables import SAMPLE_SALT
-from ledgerline.schemas import BRONZE_SCHEMA, RAW_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA
+from ledgerline.schemas import BRONZE_SCHEMA, RAW_COLUMNS, SILVER_COLUMNS
 from ledgerline.sources.lake import read_latest
 from ledgerline.streaming import jobs
 
@@ -54,10 +54,10 @@ def test_silver_upsert_survives_a_restart(spark, sf_small):
             if name.endswith(".parquet"):
                 os.symlink(os.path.join(path, name), os.path.join(landing, f"{os.path.basename(path)}-{name}"))
     jobs.run_silver_upsert(spark, landing, root, f"{root}/checkpoint", SAMPLE_SALT)
-    got = read_latest(spark, f"{root}/silver", SILVER_SCHEMA)
+    got = jobs.read_stream_silver(spark, root)
     want = cleaning.silver(cleaning.bronze(raw), SAMPLE_SALT)
     assert _rows(got, SILVER_COLUMNS) == _rows(want, SILVER_COLUMNS)
-    monthly = read_latest(spark, f"{root}/monthly_sales", jobs.MONTHLY_SCHEMA)
+    monthly = jobs.read_stream_monthly(spark, root)
     cols = ["sale_month", "invoices_count", "revenue", "items_sold"]
     assert _rows(monthly, cols) == _rows(sales.monthly_sales(want), cols)
 
