@@ -230,3 +230,34 @@ def customer_concentration(sales: DataFrame, k: int = 10) -> DataFrame:
         share_pct(F.col("_pence"), total).alias("share_pct"),
         share_pct(running, total).alias("cumulative_share_pct"),
     )
+
+
+def returns_by_product(bronze: DataFrame) -> DataFrame:
+    """Cancelled lines, units and value per parsed stock code, repeats counted.
+
+    Cancellations are parsed as silver parses lines; lines whose stock code does not
+    parse are grouped under a null code.
+    """
+    parsed = cleaning.parse_export(bronze)
+    cancelled = parsed.filter(cleaning.cancellation())
+    return cancelled.groupBy("stock_code").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("invoice_no").alias("invoices"),
+        F.sum("quantity").alias("units"),
+        F.coalesce(pounds(sum_pence(line_revenue(F.col("quantity"), F.col("unit_price")))), F.lit(0.0)).alias("value"),
+    )
+
+
+def country_month_share(sales_df: DataFrame) -> DataFrame:
+    """Each country's revenue in each month and its share of that month's revenue.
+
+    The share window is partitioned by month over aggregated (country, month) rows.
+    """
+    per = sales_df.groupBy("sale_month", "country").agg(sum_pence(F.col("revenue")).alias("_pence"))
+    month_total = F.sum("_pence").over(Window.partitionBy("sale_month"))
+    return per.select(
+        "sale_month",
+        "country",
+        pounds(F.col("_pence")).alias("revenue"),
+        share_pct(F.col("_pence"), month_total).alias("share_pct"),
+    )

@@ -53,6 +53,14 @@ def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.customer_concentration(silver_of(spark, data_dir))
 
 
+def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.returns_by_product(bronze_of(spark, data_dir))
+
+
+def country_month_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.country_month_share(silver_of(spark, data_dir))
+
+
 def approx_customers_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_customers_by_country_month(silver_of(spark, data_dir))
 
@@ -185,3 +193,14 @@ SELECT rank, customer_id_hash, lines, CAST(rev AS DOUBLE) AS revenue,
        round(CAST(rev AS DOUBLE) * 100 / (SELECT total FROM t), 2) AS share_pct,
        round(CAST(cum AS DOUBLE) * 100 / (SELECT total FROM t), 2) AS cumulative_share_pct
 FROM r WHERE rank <= 10"""
+
+RETURNS_BY_PRODUCT_SQL = _S + f"""
+SELECT stock_code, count(*) AS lines, count(DISTINCT invoice_no) AS invoices, sum(quantity) AS units,
+       coalesce(CAST(round(sum({_LINE_VALUE}), 2) AS DOUBLE), 0.0) AS value
+FROM flagged WHERE f_cancellation GROUP BY stock_code"""
+
+COUNTRY_MONTH_SHARE_SQL = _S + f"""
+, per AS (SELECT sale_month, country, sum({_DEC}) AS rev FROM sales_clean GROUP BY 1, 2)
+SELECT sale_month, country, CAST(rev AS DOUBLE) AS revenue,
+       round(CAST(rev AS DOUBLE) * 100 / CAST(sum(rev) OVER (PARTITION BY sale_month) AS DOUBLE), 2) AS share_pct
+FROM per"""

@@ -33,6 +33,8 @@ INSIGHTS = [
     "net_revenue_after_returns",
     "customer_rfm",
     "customer_concentration",
+    "returns_by_product",
+    "country_month_share",
 ]
 
 
