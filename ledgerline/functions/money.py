@@ -45,10 +45,23 @@ def round_half_up(value: Column, places: int = 2) -> Column:
     return F.round(value.try_cast("decimal(38,12)"), places).cast("double")
 
 
-def mean_half_up(pence: Column, places: int = 2) -> Column:
-    """Aggregate: mean of pence values, in pounds, rounded half-up."""
-    mean = F.sum(pence.cast("decimal(38,0)")) / F.count(pence).cast("decimal(20,0)")
-    return F.round(mean / 100, places).cast("double")
+def half_up_quotient(total: Column, n: Column, places: int = 0) -> Column:
+    """``total / n`` rounded half-up (away from zero) to ``places`` decimals, as a double.
+
+    ``total`` and ``n`` are integers (``n`` positive); the rounding is done in exact
+    integer arithmetic, so no intermediate rounding can tip a value over a half.
+    Null when ``n`` is 0 or ``total`` is null.
+    """
+    scale = 10**places
+    num = F.abs(total).cast("decimal(38,0)") * F.lit(2 * scale) + n.cast("decimal(38,0)")
+    den = F.when(n > 0, n.cast("decimal(38,0)") * F.lit(2))
+    whole = ((num - F.pmod(num, den)) / den).cast("decimal(38,0)")
+    return (F.signum(total) * whole / F.lit(scale)).cast("double")
+
+
+def mean_half_up(pence: Column) -> Column:
+    """Aggregate: mean of pence values, in pounds rounded half-up to the penny."""
+    return half_up_quotient(F.sum(pence), F.count(pence)) / F.lit(100.0)
 
 
 def median_half_up(pence: Column, places: int = 2) -> Column:
@@ -63,6 +76,10 @@ def stddev_half_up(pence: Column, places: int = 2) -> Column:
 
 
 def share_pct(part: Column, whole: Column, places: int = 2) -> Column:
-    """``part / whole * 100`` in decimal, rounded half-up; null when ``whole`` is 0."""
-    ratio = F.try_divide(part.cast("decimal(38,4)") * 100, whole.cast("decimal(38,4)"))
+    """``part / whole * 100`` in decimal, rounded half-up; null when ``whole`` is 0.
+
+    Both sides are amounts with at most two decimals (pence, pounds or counts); as
+    decimal(20,2) their quotient keeps 14 decimals before the one final rounding.
+    """
+    ratio = F.try_divide(part.cast("decimal(20,2)") * 100, whole.cast("decimal(20,2)"))
     return F.round(ratio, places).cast("double")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import (
+    half_up_quotient,
     mean_half_up,
     median_half_up,
     pounds,
@@ -139,10 +140,8 @@ def country_monthly_revenue(sales: DataFrame, country: str = DEFAULT_COUNTRY) ->
 
 def _rolling_mean(periods: int, partition: list[str]):
     frame = Window.partitionBy(*partition).orderBy("sale_month").rowsBetween(-(periods - 1), 0)
-    mean = F.sum(to_pence(F.col("monthly_revenue")).cast("decimal(38,0)")).over(frame) / F.count(
-        "monthly_revenue"
-    ).over(frame).cast("decimal(20,0)")
-    return F.round(mean / 100, 2).cast("double")
+    total = F.sum(to_pence(F.col("monthly_revenue"))).over(frame)
+    return half_up_quotient(total, F.count("monthly_revenue").over(frame)) / F.lit(100.0)
 
 
 def rolling_revenue(sales: DataFrame, country: str = DEFAULT_COUNTRY, periods: int = 3) -> DataFrame:
@@ -194,8 +193,7 @@ def purchase_profile(sales: DataFrame) -> DataFrame:
 def lines_per_invoice(sales: DataFrame) -> DataFrame:
     """Mean lines per invoice, rounded half-up to one place."""
     per_invoice = sales.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("n"))
-    mean = F.sum(F.col("n").cast("decimal(38,0)")) / F.count("n").cast("decimal(20,0)")
-    return per_invoice.agg(F.round(mean, 1).cast("double").alias("avg_lines_per_invoice"))
+    return per_invoice.agg(half_up_quotient(F.sum("n"), F.count("n"), 1).alias("avg_lines_per_invoice"))
 
 
 def clean_snapshot(sales: DataFrame) -> DataFrame:

@@ -170,3 +170,21 @@ def test_step_changes_flag_big_moves(spark):
     )
     got = [(r["ratio"], r["flagged"]) for r in insights.revenue_step_changes(monthly).orderBy("sale_month").collect()]
     assert got == [(None, False), (2.5, True), (0.0, True), (None, False)]
+
+
+def test_half_up_quotient_is_exact(spark):
+    from ledgerline.functions.money import half_up_quotient
+
+    rows = [(5, 2), (-5, 2), (2, 635), (1, 3), (7, 0), (4999999, 1000000)]
+    df = spark.createDataFrame(rows, "total long, n long")
+    got = [r[0] for r in df.select(half_up_quotient(F.col("total"), F.col("n"), 0)).collect()]
+    assert got == [3.0, -3.0, 0.0, 0.0, None, 5.0]
+    got4 = [r[0] for r in df.select(half_up_quotient(F.col("total"), F.col("n"), 4)).collect()]
+    assert got4[2] == 0.0031 and got4[0] == 2.5
+
+
+def test_shares_round_once(spark):
+    from ledgerline.functions.money import share_pct
+
+    df = spark.createDataFrame([(2, 635), (1, 8)], "part long, whole long")
+    assert [r[0] for r in df.select(share_pct(F.col("part"), F.col("whole"))).collect()] == [0.31, 12.5]

@@ -13,6 +13,7 @@ QUALITY = [
     "raw_profile",
     "null_counts",
     "rule_violations",
+    "rule_violations_by_month",
     "silver_rejects",
     "stock_code_loss",
     "duplicate_groups",
