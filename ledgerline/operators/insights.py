@@ -49,8 +49,9 @@ def revenue_step_changes(monthly: DataFrame, factor: float = 2.0) -> DataFrame:
         F.lag("sale_month").over(order).alias("prev_month"),
         F.lag("revenue").over(order).alias("prev_revenue"),
     )
+    # Money has two decimals; as decimal(20,2) the quotient keeps 18 before rounding.
     ratio = F.round(
-        F.try_divide(F.col("revenue").cast("decimal(38,4)"), F.nullif(F.col("prev_revenue"), F.lit(0.0)).cast("decimal(38,4)")),
+        F.try_divide(F.col("revenue").cast("decimal(20,2)"), F.nullif(F.col("prev_revenue"), F.lit(0.0)).cast("decimal(20,2)")),
         4,
     ).cast("double")
     with_ratio = prev.withColumn("ratio", ratio)
