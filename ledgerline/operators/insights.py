@@ -262,3 +262,18 @@ def country_month_share(sales_df: DataFrame) -> DataFrame:
         pounds(F.col("_pence")).alias("revenue"),
         share_pct(F.col("_pence"), month_total).alias("share_pct"),
     )
+
+
+def customer_retention(sales_df: DataFrame) -> DataFrame:
+    """Per month: its distinct customers and how many of them buy again in a later month.
+
+    Customer-months are deduplicated first, so a customer's window holds one row per
+    month it bought in (bounded by the calendar, however many lines it has).
+    """
+    active = sales_df.select("customer_id_hash", "sale_month").distinct()
+    last = F.max("sale_month").over(Window.partitionBy("customer_id_hash"))
+    flagged = active.withColumn("returns", F.col("sale_month") < last)
+    return flagged.groupBy("sale_month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if("returns").alias("returning"),
+    ).withColumn("retention_pct", share_pct(F.col("returning"), F.col("customers")))

@@ -61,6 +61,10 @@ def country_month_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.country_month_share(silver_of(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.customer_retention(silver_of(spark, data_dir))
+
+
 def approx_customers_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_customers_by_country_month(silver_of(spark, data_dir))
 
@@ -204,3 +208,12 @@ COUNTRY_MONTH_SHARE_SQL = _S + f"""
 SELECT sale_month, country, CAST(rev AS DOUBLE) AS revenue,
        round(CAST(rev AS DOUBLE) * 100 / CAST(sum(rev) OVER (PARTITION BY sale_month) AS DOUBLE), 2) AS share_pct
 FROM per"""
+
+CUSTOMER_RETENTION_SQL = _S + """
+, active AS (SELECT DISTINCT customer_id_hash, sale_month FROM sales_clean),
+retention AS (
+    SELECT *, sale_month < max(sale_month) OVER (PARTITION BY customer_id_hash) AS returns FROM active
+)
+SELECT sale_month, count(*) AS customers, count(*) FILTER (WHERE returns) AS returning,
+       ((20000 * count(*) FILTER (WHERE returns) + count(*)) // (2 * count(*))) / 100 AS retention_pct
+FROM retention GROUP BY sale_month"""

@@ -36,6 +36,7 @@ INSIGHTS = [
     "customer_concentration",
     "returns_by_product",
     "country_month_share",
+    "customer_retention",
 ]
 
 
