@@ -14,6 +14,11 @@ from ledgerline.sources.files import read_table, table_path
 from ledgerline.sources.lake import latest_version
 
 
+# Distinct SQL texts validated and run per Spark job, so the plan of one job stays small
+# however many different texts the log holds.
+TEXTS_PER_JOB = 200
+
+
 def _one_per_question(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     log = read_table(spark, data_dir, "question_log").filter(F.col(column).isNotNull())
     return log.dropDuplicates(["question_id"]).select("question_id", column)
@@ -55,9 +60,12 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
     asked = _one_per_question(spark, data_dir, "sql_text").withColumn("text_id", F.sha2(F.col("sql_text"), 256))
     texts = {r["text_id"]: r["sql_text"] for r in asked.select("text_id", "sql_text").distinct().collect()}
-    summary, rows = ops.run_queries(session, texts, allowed)
-    summary.write.parquet(f"{root}/adhoc_summary")
-    rows.write.parquet(f"{root}/adhoc_rows")
+    keys = sorted(texts)
+    for start in range(0, max(len(keys), 1), TEXTS_PER_JOB):
+        chunk = {k: texts[k] for k in keys[start : start + TEXTS_PER_JOB]}
+        summary, rows = ops.run_queries(session, chunk, allowed)
+        summary.write.mode("append").parquet(f"{root}/adhoc_summary")
+        rows.write.mode("append").parquet(f"{root}/adhoc_rows")
     verdicts = spark.read.parquet(f"{root}/adhoc_summary")
     returned = spark.read.parquet(f"{root}/adhoc_rows")
     asked.join(returned, "text_id").select("question_id", "row").write.parquet(f"{root}/adhoc_rows_by_question")
