@@ -189,7 +189,8 @@ def drop_cancellations(df: DataFrame, prefix: str = CANCELLATION_PREFIX) -> Data
 
 
 def require_not_null(df: DataFrame, cols: list[str] = REQUIRED_COLUMNS) -> DataFrame:
-    return df.filter(~missing_required()) if cols == REQUIRED_COLUMNS else df.dropna(subset=cols)
+    """Keep rows where every column of ``cols`` is present (the description may be missing)."""
+    return df.dropna(how="any", subset=cols)
 
 
 def filter_valid_ranges(df: DataFrame) -> DataFrame:

@@ -3,13 +3,12 @@
 Ad-hoc SQL is parsed and analysed by Spark itself in an isolated session that holds
 only the five published views, with SQL on raw files switched off. A text is run only
 after it passes; every accepted text is then executed once, capped at ``max_rows + 1``
-rows, in a single job for all texts.
+rows, in one job for the batch of texts it is given.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -163,10 +162,6 @@ def run_queries(
     return summary, rows
 
 
-def new_text_key() -> str:
-    return uuid.uuid4().hex
-
-
 # --------------------------------------------------------------------------- JSON export
 
 
