@@ -143,3 +143,20 @@ def test_inverted_file_search_keeps_nine_in_ten_pairs(spark):
     assert len({(r["question_id"], r["id"]) for r in got} & exact) >= 0.9 * len(exact)
     scores = {(r["question_id"], r["id"]): r["score"] for r in ops.search_index(index, questions).collect()}
     assert all(abs(scores[(r["question_id"], r["id"])] - r["score"]) < 1e-9 for r in got if (r["question_id"], r["id"]) in scores)
+
+
+def test_chunking_matches_python_on_generated_documents(spark):
+    import random
+
+    rng = random.Random(20240501)
+    # Made-up fragments for the test: headings, near-headings, mixed line breaks and
+    # Unicode spaces, a byte-order mark and code fences.
+    pieces = ["## ", "##", "### ", "# ", "## A", "## B", " ## C", "\n", "\r\n", "\r", " ", "\x1c", "\u0085",
+              "\t", " ", "　", "﻿", "text", "Sales ", "```", "  ", "é", "😀", "\n## Notes\n", "\n## Notes  \n"]
+    rows = [(f"doc-{i}.md", "".join(rng.choice(pieces) for _ in range(rng.randint(0, 40)))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "source string, text string")
+    got = sorted(tuple(r) for r in ops.chunk_ids(ops.chunk_markdown(docs)).collect())
+    want = []
+    for source, text in rows:
+        want += python_chunks(source, text)
+    assert got == sorted(python_ids(want))
