@@ -60,8 +60,8 @@ def test_chunk_edge_cases(spark):
         ("a.md", ""),
         ("b.md", "no headings at all\nsecond line"),
         ("c.md", "## Only heading"),
-        ("d.md", "﻿# T\r\nintro\r\n## One \r\nbody\r\n### deeper\r\n##x not a heading\r\n## One\r\nagain"),
-        ("e.md", "pre ## Sep \nend  "),
+        ("d.md", "\ufeff# T\r\nintro\r\n## One \r\nbody\r\n### deeper\r\n##x not a heading\r\n## One\r\nagain"),
+        ("e.md", "pre\u2028## Sep\u00a0\nend\u00a0 "),
     ]
     docs = spark.createDataFrame(rows, "source string, text string")
     got = sorted(tuple(r) for r in ops.chunk_ids(ops.chunk_markdown(docs)).collect())
@@ -151,8 +151,8 @@ def test_chunking_matches_python_on_generated_documents(spark):
     rng = random.Random(20240501)
     # Made-up fragments for the test: headings, near-headings, mixed line breaks and
     # Unicode spaces, a byte-order mark and code fences.
-    pieces = ["## ", "##", "### ", "# ", "## A", "## B", " ## C", "\n", "\r\n", "\r", " ", "\x1c", "\u0085",
-              "\t", " ", "　", "﻿", "text", "Sales ", "```", "  ", "é", "😀", "\n## Notes\n", "\n## Notes  \n"]
+    pieces = ["## ", "##", "### ", "# ", "## A", "##\u00a0B", " ## C", "\n", "\r\n", "\r", "\u2028", "\x1c", "\u0085",
+              "\t", "\u00a0", "\u3000", "\ufeff", "text", "Sales ", "```", "  ", "é", "😀", "\n## Notes\n", "\n## Notes  \n"]
     rows = [(f"doc-{i}.md", "".join(rng.choice(pieces) for _ in range(rng.randint(0, 40)))) for i in range(600)]
     docs = spark.createDataFrame(rows, "source string, text string")
     got = sorted(tuple(r) for r in ops.chunk_ids(ops.chunk_markdown(docs)).collect())

@@ -28,11 +28,11 @@ def test_csv_quoted_field_with_comma_and_doubled_quotes(spark):
 def test_markdown_folder_scan_reads_only_md_files(spark):
     folder = tempfile.mkdtemp(prefix="docs-")
     # Made-up report files for the test: one kept, two skipped by name.
-    for name, text in [("a.md", "﻿# A\r\n## One\r\nx"), ("b.MD", "## B"), ("c.md.bak", "## C")]:
+    for name, text in [("a.md", "\ufeff# A\r\n## One\r\nx"), ("b.MD", "## B"), ("c.md.bak", "## C")]:
         with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
             fh.write(text)
     docs = files.markdown_scan(spark, folder).collect()
-    assert [(d["source"], d["text"]) for d in docs] == [("a.md", "﻿# A\r\n## One\r\nx")]
+    assert [(d["source"], d["text"]) for d in docs] == [("a.md", "\ufeff# A\r\n## One\r\nx")]
     chunks = ops.chunk_markdown(files.markdown_scan(spark, folder)).collect()
     assert [c["section"] for c in chunks] == ["Introduction", "One"]
 
