@@ -277,3 +277,19 @@ def customer_retention(sales_df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         F.count_if("returns").alias("returning"),
     ).withColumn("retention_pct", share_pct(F.col("returning"), F.col("customers")))
+
+
+def first_purchase_cohorts(sales_df: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first purchase, with their customers and
+    revenue in that and every later month (``months_since`` 0, 1, ...).
+
+    Lines are first summed per customer and month, so the per-customer window that finds
+    the first month holds one row per month, however many lines a customer has.
+    """
+    per_month = sales_df.groupBy("customer_id_hash", "sale_month").agg(sum_pence(F.col("revenue")).alias("_pence"))
+    first = F.min("sale_month").over(Window.partitionBy("customer_id_hash"))
+    cohorts = per_month.withColumn("cohort_month", first)
+    since = (F.months_between(F.col("sale_month"), F.col("cohort_month"))).cast("int")
+    return cohorts.groupBy("cohort_month", "sale_month").agg(
+        F.count(F.lit(1)).alias("customers"), pounds(F.sum("_pence")).alias("revenue")
+    ).select("cohort_month", "sale_month", since.alias("months_since"), "customers", "revenue")

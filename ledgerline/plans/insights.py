@@ -65,6 +65,10 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.customer_retention(silver_of(spark, data_dir))
 
 
+def first_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.first_purchase_cohorts(silver_of(spark, data_dir))
+
+
 def approx_customers_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_customers_by_country_month(silver_of(spark, data_dir))
 
@@ -217,3 +221,10 @@ retention AS (
 SELECT sale_month, count(*) AS customers, count(*) FILTER (WHERE returns) AS returning,
        ((20000 * count(*) FILTER (WHERE returns) + count(*)) // (2 * count(*))) / 100 AS retention_pct
 FROM retention GROUP BY sale_month"""
+
+FIRST_PURCHASE_COHORTS_SQL = _S + f"""
+, cm AS (SELECT customer_id_hash, sale_month, sum({_DEC}) AS rev FROM sales_clean GROUP BY 1, 2),
+co AS (SELECT *, min(sale_month) OVER (PARTITION BY customer_id_hash) AS cohort_month FROM cm)
+SELECT cohort_month, sale_month, CAST(datediff('month', cohort_month, sale_month) AS INTEGER) AS months_since,
+       count(*) AS customers, CAST(sum(rev) AS DOUBLE) AS revenue
+FROM co GROUP BY cohort_month, sale_month"""

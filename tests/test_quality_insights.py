@@ -37,6 +37,7 @@ INSIGHTS = [
     "returns_by_product",
     "country_month_share",
     "customer_retention",
+    "first_purchase_cohorts",
 ]
 
 
