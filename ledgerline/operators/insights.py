@@ -293,3 +293,30 @@ def first_purchase_cohorts(sales_df: DataFrame) -> DataFrame:
     return cohorts.groupBy("cohort_month", "sale_month").agg(
         F.count(F.lit(1)).alias("customers"), pounds(F.sum("_pence")).alias("revenue")
     ).select("cohort_month", "sale_month", since.alias("months_since"), "customers", "revenue")
+
+
+def product_month_growth(sales_df: DataFrame) -> DataFrame:
+    """Each product's monthly revenue against its previous month with sales.
+
+    The lag runs per product over its monthly rows (at most one per calendar month), so
+    a best-selling product holding a third of all lines is still a short window.
+    """
+    per = sales_df.groupBy("stock_code", "sale_month").agg(sum_pence(F.col("revenue")).alias("_pence"))
+    order = Window.partitionBy("stock_code").orderBy("sale_month")
+    prev = per.select(
+        "stock_code",
+        "sale_month",
+        "_pence",
+        F.lag("sale_month").over(order).alias("prev_month"),
+        F.lag("_pence").over(order).alias("_prev"),
+    )
+    change = F.col("_pence") - F.col("_prev")
+    return prev.select(
+        "stock_code",
+        "sale_month",
+        pounds(F.col("_pence")).alias("revenue"),
+        "prev_month",
+        pounds(F.col("_prev")).alias("prev_revenue"),
+        pounds(change).alias("change"),
+        share_pct(change, F.nullif(F.col("_prev"), F.lit(0))).alias("growth_pct"),
+    )

@@ -69,6 +69,10 @@ def first_purchase_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.first_purchase_cohorts(silver_of(spark, data_dir))
 
 
+def product_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.product_month_growth(silver_of(spark, data_dir))
+
+
 def approx_customers_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_customers_by_country_month(silver_of(spark, data_dir))
 
@@ -228,3 +232,14 @@ co AS (SELECT *, min(sale_month) OVER (PARTITION BY customer_id_hash) AS cohort_
 SELECT cohort_month, sale_month, CAST(datediff('month', cohort_month, sale_month) AS INTEGER) AS months_since,
        count(*) AS customers, CAST(sum(rev) AS DOUBLE) AS revenue
 FROM co GROUP BY cohort_month, sale_month"""
+
+PRODUCT_MONTH_GROWTH_SQL = _S + f"""
+, pm AS (SELECT stock_code, sale_month, sum({_DEC}) AS rev FROM sales_clean GROUP BY 1, 2),
+lagged AS (
+    SELECT *, lag(sale_month) OVER w AS prev_month, lag(rev) OVER w AS prev
+    FROM pm WINDOW w AS (PARTITION BY stock_code ORDER BY sale_month)
+)
+SELECT stock_code, sale_month, CAST(rev AS DOUBLE) AS revenue, prev_month, CAST(prev AS DOUBLE) AS prev_revenue,
+       CAST(rev - prev AS DOUBLE) AS change,
+       round(CAST(rev - prev AS DOUBLE) * 100 / CAST(nullif(prev, 0) AS DOUBLE), 2) AS growth_pct
+FROM lagged"""

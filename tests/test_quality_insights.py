@@ -38,6 +38,7 @@ INSIGHTS = [
     "country_month_share",
     "customer_retention",
     "first_purchase_cohorts",
+    "product_month_growth",
 ]
 
 
