@@ -96,6 +96,14 @@ _MONTHLY = f"""
 )"""
 _LINE_VALUE = "round(CAST(quantity AS DECIMAL(24,12)) * CAST(unit_price AS DECIMAL(24,12)), 2)"
 
+
+def _pct(part: str, whole: str) -> str:
+    """Exact half-up ``part / whole * 100`` to 2 places for integer amounts (pence, counts)."""
+    return (
+        f"CASE WHEN coalesce({whole}, 0) = 0 THEN NULL ELSE "
+        f"sign({part}) * ((abs({part}) * 20000 + abs({whole})) // (2 * abs({whole}))) / 100 END"
+    )
+
 COUNTRY_SHARE_SQL = _S + f"""
 , pc AS (
     SELECT country, sum({_DEC}) AS rev, count(*) AS lines, count(DISTINCT customer_id_hash) AS customers,
@@ -103,7 +111,7 @@ COUNTRY_SHARE_SQL = _S + f"""
     FROM sales_clean GROUP BY country
 )
 SELECT country, CAST(rev AS DOUBLE) AS revenue, lines, customers, invoices,
-       round(CAST(rev AS DOUBLE) * 100 / (SELECT CAST(sum(rev) AS DOUBLE) FROM pc), 2) AS share_pct,
+       {_pct("CAST(rev * 100 AS BIGINT)", "(SELECT CAST(sum(rev) * 100 AS BIGINT) FROM pc)")} AS share_pct,
        CAST((SELECT max(rev) FROM pc) - rev AS DOUBLE) AS gap_to_leader
 FROM pc"""
 
@@ -146,8 +154,8 @@ VOLUME_VS_VALUE_SQL = _S + f"""
 )
 SELECT stock_code, quantity_rank, revenue_rank, total_quantity, total_revenue,
        quantity_rank <= 10 AND revenue_rank <= 10 AS in_both,
-       round((SELECT sum(total_quantity) FROM r WHERE quantity_rank <= 10) * 100
-             / (SELECT sum(total_quantity) FROM pt), 2) AS top_share_pct
+       {_pct("(SELECT CAST(sum(total_quantity) AS BIGINT) FROM r WHERE quantity_rank <= 10)",
+             "(SELECT CAST(sum(total_quantity) AS BIGINT) FROM pt)")} AS top_share_pct
 FROM r WHERE quantity_rank <= 10 OR revenue_rank <= 10"""
 
 INVOICE_SUMMARY_SQL = _S + f"""
@@ -195,15 +203,15 @@ FROM b"""
 
 CUSTOMER_CONCENTRATION_SQL = _S + f"""
 , pc AS (SELECT customer_id_hash, count(*) AS lines, sum({_DEC}) AS rev FROM sales_clean GROUP BY 1),
-t AS (SELECT CAST(sum(rev) AS DOUBLE) AS total FROM pc),
+t AS (SELECT sum(rev) AS total FROM pc),
 r AS (
     SELECT *, row_number() OVER (ORDER BY rev DESC, customer_id_hash) AS rank,
            sum(rev) OVER (ORDER BY rev DESC, customer_id_hash ROWS UNBOUNDED PRECEDING) AS cum
     FROM pc
 )
 SELECT rank, customer_id_hash, lines, CAST(rev AS DOUBLE) AS revenue,
-       round(CAST(rev AS DOUBLE) * 100 / (SELECT total FROM t), 2) AS share_pct,
-       round(CAST(cum AS DOUBLE) * 100 / (SELECT total FROM t), 2) AS cumulative_share_pct
+       {_pct("CAST(rev * 100 AS BIGINT)", "(SELECT CAST(total * 100 AS BIGINT) FROM t)")} AS share_pct,
+       {_pct("CAST(cum * 100 AS BIGINT)", "(SELECT CAST(total * 100 AS BIGINT) FROM t)")} AS cumulative_share_pct
 FROM r WHERE rank <= 10"""
 
 RETURNS_BY_PRODUCT_SQL = _S + f"""
@@ -214,7 +222,7 @@ FROM flagged WHERE f_cancellation GROUP BY stock_code"""
 COUNTRY_MONTH_SHARE_SQL = _S + f"""
 , per AS (SELECT sale_month, country, sum({_DEC}) AS rev FROM sales_clean GROUP BY 1, 2)
 SELECT sale_month, country, CAST(rev AS DOUBLE) AS revenue,
-       round(CAST(rev AS DOUBLE) * 100 / CAST(sum(rev) OVER (PARTITION BY sale_month) AS DOUBLE), 2) AS share_pct
+       {_pct("CAST(rev * 100 AS BIGINT)", "CAST(sum(rev) OVER (PARTITION BY sale_month) * 100 AS BIGINT)")} AS share_pct
 FROM per"""
 
 CUSTOMER_RETENTION_SQL = _S + """
@@ -241,5 +249,5 @@ lagged AS (
 )
 SELECT stock_code, sale_month, CAST(rev AS DOUBLE) AS revenue, prev_month, CAST(prev AS DOUBLE) AS prev_revenue,
        CAST(rev - prev AS DOUBLE) AS change,
-       round(CAST(rev - prev AS DOUBLE) * 100 / CAST(nullif(prev, 0) AS DOUBLE), 2) AS growth_pct
+       {_pct("CAST((rev - prev) * 100 AS BIGINT)", "CAST(prev * 100 AS BIGINT)")} AS growth_pct
 FROM lagged"""
