@@ -116,11 +116,14 @@ SELECT country, CAST(rev AS DOUBLE) AS revenue, lines, customers, invoices,
 FROM pc"""
 
 REVENUE_STEP_CHANGES_SQL = _S + _MONTHLY + """
-SELECT sale_month, revenue, lag(sale_month) OVER w AS prev_month, lag(revenue) OVER w AS prev_revenue,
-       round(revenue / nullif(lag(revenue) OVER w, 0), 4) AS ratio,
-       coalesce(round(revenue / nullif(lag(revenue) OVER w, 0), 4) >= 2
-                OR round(revenue / nullif(lag(revenue) OVER w, 0), 4) <= 0.5, false) AS flagged
-FROM ms WINDOW w AS (ORDER BY sale_month)"""
+SELECT sale_month, revenue, prev_month, prev_revenue, ratio, coalesce(ratio >= 2 OR ratio <= 0.5, false) AS flagged
+FROM (
+    SELECT sale_month, revenue, lag(sale_month) OVER w AS prev_month, lag(revenue) OVER w AS prev_revenue,
+           CASE WHEN coalesce(lag(revenue) OVER w, 0) = 0 THEN NULL ELSE
+               ((2 * CAST(round(revenue * 100) AS BIGINT) * 10000 + CAST(round(lag(revenue) OVER w * 100) AS BIGINT))
+                // (2 * CAST(round(lag(revenue) OVER w * 100) AS BIGINT))) / 10000 END AS ratio
+    FROM ms WINDOW w AS (ORDER BY sale_month)
+)"""
 
 PARTIAL_MONTHS_SQL = _S + """
 , pm AS (SELECT sale_month, min(sale_date) AS first_day, max(sale_date) AS last_day FROM sales_clean GROUP BY 1),
