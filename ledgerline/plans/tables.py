@@ -7,12 +7,16 @@ export's columns it needs and grows with it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import cleaning
-from ledgerline.session import session_salt
+from ledgerline.session import SALT_CONF, session_salt
 from ledgerline.sources.files import read_table
 
+_log = logging.getLogger(__name__)
+
 # The salt of the published sample tables, used only when the session names none.
 SAMPLE_SALT = "fixture-salt"
 
@@ -26,6 +30,9 @@ def bronze_of(spark: SparkSession, data_dir: str, source_file: str = cleaning.DE
 
 
 def salt_of(spark: SparkSession) -> str:
+    """The session's salt; the sample tables' salt, with a warning, when none is set."""
+    if not spark.conf.get(SALT_CONF, None):
+        _log.warning("%s is not set; hashing customer ids with the sample tables' salt", SALT_CONF)
     return session_salt(spark, fallback=SAMPLE_SALT)
 
 
