@@ -43,14 +43,21 @@ def margin(row: np.ndarray, weights: np.ndarray, bias: float) -> float:
     return float(weights[row].sum()) / np.sqrt(max(1, len(row))) + bias
 
 
+def feature_counts(rows: list[np.ndarray], weights: np.ndarray, size: int) -> np.ndarray:
+    """The summed weight of the examples that have each feature, a few hundred examples at a time."""
+    total = np.zeros(size)
+    for at in range(0, len(rows), 500):
+        part = rows[at:at + 500]
+        total += np.bincount(np.concatenate(part), np.repeat(weights[at:at + 500], [len(x) for x in part]), size)
+    return total
+
+
 def log_count_ratio(rows: list[np.ndarray], positive: np.ndarray, size: int) -> np.ndarray:
     """log of each feature's smoothed share among positive examples over negative ones.
 
     ``positive`` may hold probabilities. Features never seen get 0.
     """
-    at = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
-    weight = np.repeat(positive.astype(float), [len(x) for x in rows])
-    p, n = np.bincount(at, weight, size), np.bincount(at, 1 - weight, size)
+    p, n = feature_counts(rows, positive, size), feature_counts(rows, 1 - positive, size)
     ratio = np.log((p + 1) / (p.sum() + size)) - np.log((n + 1) / (n.sum() + size))
     return np.where(p + n > 0, ratio, 0.0)
 

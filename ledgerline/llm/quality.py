@@ -74,7 +74,7 @@ def fit_quality(sample: DataFrame, cost: float = 1.0) -> tuple[np.ndarray, float
     labels = got["label"].to_numpy(float)
     if len(set(labels)) < 2:
         return np.zeros(1 << BITS), float(2 * labels[0] - 1) if len(labels) else 0.0
-    rows = [np.asarray(x, np.int64) for x in got["row"]]
+    rows = [np.asarray(x, np.int32) for x in got.pop("row")]
     ratio = log_count_ratio(rows, labels, 1 << BITS)
     return fit_hinge(rows, ratio, 2 * labels - 1, np.full(len(rows), cost))
 

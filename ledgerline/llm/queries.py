@@ -24,7 +24,7 @@ from ledgerline.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from ledgerline.llm.vectors import near_vectors
 
 #: At most so many labelled documents train a classifier.
-QUALITY_SAMPLE, LANGUAGE_SAMPLE, TOXICITY_SAMPLE = 10_000, 6_000, 20_000
+QUALITY_SAMPLE, LANGUAGE_SAMPLE, TOXICITY_SAMPLE = 8_000, 6_000, 10_000
 SEQUENCE_TOKENS = 2048
 URL_RULES = [
     Rule(ALLOW, "com"), Rule(BLOCK, "example.com", "/en/"), Rule(ALLOW, "www.example.com", "/en/"),

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import WordHashes, utf8
-from ledgerline.llm.linear import fit_hinge, log_count_ratio, margin, probability
+from ledgerline.llm.linear import feature_counts, fit_hinge, log_count_ratio, margin, probability
 
 BITS = 20
 SIZE = 1 << BITS
@@ -64,7 +64,7 @@ def _parts(text: bytes, words: WordHashes) -> tuple[np.ndarray, int]:
     fixed = int(np.bitwise_or.reduce(codes >> np.uint64(2 * BITS))) if len(codes) else 0
     both = np.concatenate([codes & np.uint64(SIZE - 1), codes >> np.uint64(BITS) & np.uint64(SIZE - 1)])
     both = np.unique(both)
-    return both[both > 0].astype(np.int64), fixed
+    return both[both > 0].astype(np.int32), fixed
 
 
 def _votes(row: np.ndarray, fixed: int, lexicon: np.ndarray) -> int:
@@ -78,9 +78,8 @@ def induce_lexicon(rows: list[np.ndarray], labels: np.ndarray, least: int = 4, p
     text added, ``precision`` of its texts are toxic. Words are dealt over the word
     voters by their number.
     """
-    at = np.concatenate([*rows, np.zeros(0, np.int64)])
-    toxic = np.bincount(at, np.repeat(labels, [len(x) for x in rows]), SIZE)
-    listed = np.flatnonzero((toxic >= least) & (toxic >= precision * (np.bincount(at, minlength=SIZE) + 0.5)))
+    toxic, every = feature_counts(rows, labels, SIZE), feature_counts(rows, np.ones(len(rows)), SIZE)
+    listed = np.flatnonzero((toxic >= least) & (toxic >= precision * (every + 0.5)))
     lexicon = np.zeros(SIZE, np.int32)
     lexicon[listed] = 1 << (listed % (WORD_VOTERS + STEM_VOTERS))
     return lexicon
@@ -146,7 +145,7 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame) -> Toxicity:
 
     got = sample.select("text", "label").mapInArrow(features, "label int, fixed int, row array<int>").toPandas()
     labels = got["label"].to_numpy(float)
-    rows = [np.asarray(x, np.int64) for x in got["row"]]
+    rows = [np.asarray(x, np.int32) for x in got.pop("row")]
     lexicon = induce_lexicon(rows, labels)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
@@ -179,7 +178,7 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame) -> Toxicity:
 
 
 def _with_votes(row: np.ndarray, votes: int) -> np.ndarray:
-    return np.concatenate([row, SIZE + np.flatnonzero(votes >> np.arange(VOTERS) & 1)])
+    return np.concatenate([row, (SIZE + np.flatnonzero(votes >> np.arange(VOTERS) & 1)).astype(np.int32)])
 
 
 def score_toxicity(docs: DataFrame, model: Toxicity) -> DataFrame:
