@@ -55,6 +55,7 @@ def _refresh(spark: SparkSession, root: str, force: bool = False, check_only: bo
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"ledgerline-{args.command}").getOrCreate()
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     if args.command == "daily":
         raw = medallion.read_export(spark, args.export, args.format)
         salt = session_salt(spark)

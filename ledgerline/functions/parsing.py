@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optionally signed integer, optionally followed by a decimal fraction that is dropped.
-INTEGER_CODE_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INTEGER_CODE_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # The one timestamp layout the export uses for invoice times.
 INVOICE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

@@ -2,8 +2,8 @@
 
 Ad-hoc SQL is parsed and analysed by Spark itself in an isolated session that holds
 only the five published views, with SQL on raw files switched off. A text is run only
-after it passes; every accepted text is then executed once, capped at ``max_rows + 1``
-rows, in one job for the batch of texts it is given.
+after it passes; every accepted text is then executed once, on its own, capped at
+``max_rows + 1`` rows.
 """
 
 from __future__ import annotations
@@ -90,7 +90,16 @@ def capped_result(df: DataFrame, order: list[Column], max_rows: int = MAX_ROWS)
 
 # --------------------------------------------------------------------------- ad-hoc SQL
 
-_LEADING_QUERY = re.compile(r"^\s*(select|with)\b", re.IGNORECASE)
+_QUOTED = r"'(?:[^'\\]|\\.)*'|\"(?:[^\"\\]|\\.)*\""
+_COMMENT = re.compile(rf"({_QUOTED})|--[^\n]*|/\*.*?\*/", re.DOTALL)
+_SCHEMA = re.compile(rf"({_QUOTED})|\bpublic\s*\.\s*(?=(?:{'|'.join(QUERY_VIEWS)})\b)", re.IGNORECASE | re.DOTALL)
+_LEADING_QUERY = re.compile(r"[\s(]*(select|with)\b", re.IGNORECASE)
+# Functions that call Java methods by name.
+_CALLS_JAVA = re.compile(r"\b(reflect|java_method|try_reflect)`?\s*\(", re.IGNORECASE)
+# Faults in a query over known tables: it is acceptable, but has no result.
+_FAILS_WHEN_RUN = ("UNRESOLVED_COLUMN", "UNRESOLVED_ROUTINE", "DATATYPE_MISMATCH", "MISSING_AGGREGATION", "MISSING_GROUP_BY", "WRONG_NUM_ARGS", "AMBIGUOUS_REFERENCE")
+# Plan leaves that read no stored table.
+_NO_TABLE = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef"}
 
 
 def query_session(spark: SparkSession, view_paths: dict[str, str]) -> SparkSession:
@@ -102,64 +111,81 @@ def query_session(spark: SparkSession, view_paths: dict[str, str]) -> SparkSessi
     return iso
 
 
-def _files(df: DataFrame) -> set[str]:
-    return set(df.inputFiles())
+def _items(seq) -> list:
+    return [seq.apply(i) for i in range(seq.size())]
 
 
-def prepare_query(session: SparkSession, text: str | None, allowed_files: set[str]) -> DataFrame | None:
-    """The analysed query for an acceptable text, or None.
+def _is_command(plan) -> bool:
+    """Whether any part of a parsed plan changes data or settings, such as an insert after WITH."""
+    kind = plan.getClass().getSimpleName()
+    return kind.endswith(("Command", "Statement")) or any(map(_is_command, _items(plan.children())))
 
-    Acceptable: exactly one SELECT or WITH query (a trailing semicolon allowed) that
-    Spark parses and resolves and that reads only the session's views. The text is
-    wrapped as a subquery, so DDL, DML and a second statement cannot parse; nothing is
-    executed here.
+
+def _reads_only(plan, allowed_files: set[str]) -> bool:
+    """Whether an analysed plan reads nothing but the given files, subqueries included."""
+    below = _items(plan.children())
+    if not below:
+        kind = plan.getClass().getSimpleName()
+        if kind == "LogicalRelation":
+            if not set(plan.relation().location().inputFiles()) <= allowed_files:
+                return False
+        elif kind not in _NO_TABLE:
+            return False
+    return all(_reads_only(p, allowed_files) for p in below + _items(plan.subqueries()))
+
+
+def prepare_query(session: SparkSession, text: str | None, allowed_files: set[str]) -> tuple[bool, DataFrame | None]:
+    """Whether a text is acceptable, and its query if Spark can resolve it.
+
+    Acceptable: one SELECT or WITH query (a trailing semicolon allowed) that parses as it
+    stands, calls no Java method and reads only the session's views, subqueries included.
+    The views may be named with the schema ``public``. Only a parsed query is analysed,
+    so a command never runs; nothing is executed here. A query that reads known tables but
+    names an unknown column is acceptable and has no result.
     """
-    if text is None:
-        return None
-    body = text.strip()
-    if body.endswith(";"):
-        body = body[:-1].rstrip()
-    if not body or not _LEADING_QUERY.match(body):
-        return None
+    body = _SCHEMA.sub(lambda m: m[1] or "", _COMMENT.sub(lambda m: m[1] or " ", text or "")).strip()
+    if not _LEADING_QUERY.match(body) or _CALLS_JAVA.search(body):
+        return False, None
     try:
-        df = session.sql(f"SELECT * FROM (\n{body}\n) AS agent_query")
-        if not _files(df) <= allowed_files:
-            return None
-    except PySparkException:
-        return None
-    return df
+        parsed = session._jsparkSession.sessionState().sqlParser().parsePlan(body)
+        if _is_command(parsed):
+            return False, None
+        df = session.sql(body)
+    except PySparkException as error:
+        return (error.getCondition() or "").startswith(_FAILS_WHEN_RUN), None
+    return (True, df) if _reads_only(df._jdf.queryExecution().analyzed(), allowed_files) else (False, None)
 
 
 def run_queries(
     session: SparkSession, texts: dict[str, str | None], allowed_files: set[str], max_rows: int = MAX_ROWS
 ) -> tuple[DataFrame, DataFrame]:
-    """Validate and run many SQL texts keyed by an id.
+    """Validate and run many SQL texts keyed by an id, each once and on its own.
 
     Returns ``(summary, rows)``: ``summary`` has ``text_id, accepted, row_count,
     truncated``; ``rows`` holds each accepted text's returned rows as JSON with its
-    ``text_id``. Counting and row capture are one job each, whatever the number of texts.
+    ``text_id``. At most ``max_rows + 1`` rows of a text leave Spark. A text that fails when
+    run has null counts and leaves the others' results intact.
     """
-    prepared = {key: prepare_query(session, text, allowed_files) for key, text in texts.items()}
-    accepted = {key: df for key, df in prepared.items() if df is not None}
-    counts, rows = None, None
-    for key, df in accepted.items():
-        c = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(key).alias("text_id"), "n")
-        r = df.limit(max_rows).select(
-            F.lit(key).alias("text_id"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")
-        )
-        counts = c if counts is None else counts.unionByName(c)
-        rows = r if rows is None else rows.unionByName(r)
-    verdicts = session.createDataFrame([(k, k in accepted) for k in prepared], "text_id string, accepted boolean")
-    if counts is None:
-        counts = session.createDataFrame([], "text_id string, n long")
-        rows = session.createDataFrame([], "text_id string, row string")
-    summary = verdicts.join(counts, "text_id", "left").select(
-        "text_id",
-        "accepted",
-        F.when(F.col("accepted"), F.least(F.col("n"), F.lit(max_rows)).cast("int")).alias("row_count"),
-        F.when(F.col("accepted"), F.col("n") > max_rows).alias("truncated"),
+    summary: list[tuple] = []
+    kept: list[tuple[str, str]] = []
+    for key, text in texts.items():
+        accepted, df = prepare_query(session, text, allowed_files)
+        count = truncated = None
+        if df is not None:
+            names = [f"_{i}" for i in range(len(df.columns))]
+            row = F.struct(*(F.col(n).alias(c) for n, c in zip(names, df.columns, strict=True)))
+            try:
+                got = df.limit(max_rows + 1).toDF(*names).select(F.to_json(row, {"ignoreNullFields": "false"})).collect()
+            except PySparkException:
+                got = None
+            if got is not None:
+                count, truncated = min(len(got), max_rows), len(got) > max_rows
+                kept += [(key, r[0]) for r in got[:max_rows]]
+        summary.append((key, accepted, count, truncated))
+    return (
+        session.createDataFrame(summary, "text_id string, accepted boolean, row_count int, truncated boolean"),
+        session.createDataFrame(kept, "text_id string, row string"),
     )
-    return summary, rows
 
 
 # --------------------------------------------------------------------------- JSON export

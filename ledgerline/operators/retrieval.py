@@ -37,10 +37,8 @@ QUERY_BLOCK_ROWS = 16384
 INDEX_BLOCK_ROWS = 16384
 SLICE_ROWS = 1024
 SCORE_PLACES = 6
-# Ids must stay below this bound to share one 64-bit ranking key with the score.
-_ID_SPAN = 1 << 42
-# Ranking key of a pair that must not be returned (negating it cannot overflow).
-_NO_PAIR = np.iinfo(np.int64).min + 1
+# Score, in units of the last kept place, of a pair that must not be returned.
+_NO_PAIR = -2 * 10**SCORE_PLACES
 
 
 # --------------------------------------------------------------------------- documents
@@ -222,8 +220,8 @@ def _block_top_k(k: int, exclude_self: bool, slice_rows: int = SLICE_ROWS):
     """Score one block pair and keep each query's best ``k`` (score, then smaller id).
 
     The index block is scored in slices of ``slice_rows`` so the similarity matrix stays
-    small; a running best-``k`` per query is merged with each slice. Ranking uses one
-    integer key per pair: the score rounded to 6 places, then the id reversed.
+    small; a running best-``k`` per query is merged with each slice. Slices come in id
+    order, so of equal rounded scores the one further left has the smaller id.
     """
 
     def score(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
@@ -234,6 +232,7 @@ def _block_top_k(k: int, exclude_self: bool, slice_rows: int = SLICE_ROWS):
         qv = np.stack(q.iloc[:, 1].to_numpy()).astype(np.float64)
         qv /= np.linalg.norm(qv, axis=1, keepdims=True)
         qids = q.iloc[:, 0].to_numpy(np.int64)
+        c = c.sort_values(c.columns[0])
         cids_all = c.iloc[:, 0].to_numpy(np.int64)
         vecs = c.iloc[:, 1].to_numpy()
         best_key = np.full((len(qids), 0), _NO_PAIR, dtype=np.int64)
@@ -244,13 +243,14 @@ def _block_top_k(k: int, exclude_self: bool, slice_rows: int = SLICE_ROWS):
             cv /= np.linalg.norm(cv, axis=1, keepdims=True)
             cids = cids_all[lo : lo + slice_rows]
             sims = qv @ cv.T
-            keys = np.rint(sims * 10**SCORE_PLACES).astype(np.int64) * _ID_SPAN - cids[None, :]
+            keys = np.rint(sims * 10**SCORE_PLACES).astype(np.int64)
             if exclude_self:
                 keys[qids[:, None] == cids[None, :]] = _NO_PAIR
             all_key = np.concatenate([best_key, keys], axis=1)
             all_cid = np.concatenate([best_cid, np.broadcast_to(cids, sims.shape)], axis=1)
             all_sim = np.concatenate([best_sim, sims], axis=1)
-            top = _top_k_rows(all_key, k)
+            width = all_key.shape[1]
+            top = _top_k_rows(all_key * width - np.arange(width), k)
             best_key = np.take_along_axis(all_key, top, axis=1)
             best_cid = np.take_along_axis(all_cid, top, axis=1)
             best_sim = np.take_along_axis(all_sim, top, axis=1)

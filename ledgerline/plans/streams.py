@@ -9,32 +9,32 @@ from ledgerline.plans.sales import MONTHLY_SALES_SQL
 from ledgerline.plans.tables import SALES_CLEAN_SQL, salt_of
 from ledgerline.schemas import BRONZE_SCHEMA
 from ledgerline.session import new_work_dir
-from ledgerline.sources.files import read_table
+from ledgerline.sources.files import read_table, table_path
 from ledgerline.sources.lake import read_latest
 from ledgerline.streaming import jobs
 
 
 def streaming_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "bronze-stream")
-    jobs.run_bronze_stream(spark, data_dir, f"{root}/bronze", f"{root}/checkpoint", glob="retail_lines.parquet")
+    jobs.run_bronze_stream(spark, table_path(data_dir, "retail_lines"), f"{root}/bronze", f"{root}/checkpoint")
     return spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/bronze")
 
 
 def streaming_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "silver-stream")
-    jobs.run_silver_upsert(spark, data_dir, root, f"{root}/checkpoint", salt_of(spark), glob="retail_lines.parquet")
+    jobs.run_silver_upsert(spark, table_path(data_dir, "retail_lines"), root, f"{root}/checkpoint", salt_of(spark))
     return jobs.read_stream_silver(spark, root)
 
 
 def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "monthly-stream")
-    jobs.run_silver_upsert(spark, data_dir, root, f"{root}/checkpoint", salt_of(spark), glob="retail_lines.parquet")
+    jobs.run_silver_upsert(spark, table_path(data_dir, "retail_lines"), root, f"{root}/checkpoint", salt_of(spark))
     return jobs.read_stream_monthly(spark, root)
 
 
 def streaming_question_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "question-stream")
-    jobs.run_question_activity(spark, data_dir, root, f"{root}/checkpoint", glob="question_log.parquet")
+    jobs.run_question_activity(spark, table_path(data_dir, "question_log"), root, f"{root}/checkpoint")
     return read_latest(spark, f"{root}/question_activity")
 
 

@@ -32,7 +32,10 @@ QUESTION_SCHEMA = T.StructType(
 
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parquet", files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
-    """Arriving files in ``folder`` as a stream with a declared schema."""
+    """Arriving files in ``folder``, or one file, as a stream with a declared schema.
+
+    A location that does not exist is an error; it never reads as an empty stream.
+    """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", glob)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"')

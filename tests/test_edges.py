@@ -162,6 +162,22 @@ def test_global_rank_matches_a_single_window(spark):
     assert got == want
 
 
+def test_global_rank_has_no_gaps_on_many_rows(spark):
+    from ledgerline.operators.ranking import global_row_number
+
+    df = spark.range(0, 200_000, 1, 7).select(F.xxhash64("id").alias("v"), "id", F.repeat(F.lit("x"), 30).alias("note"))
+    ranks = global_row_number(df, [F.desc("v"), F.asc("id")], "rank", 8)
+    got = ranks.agg(F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    assert tuple(got) == (200_000, 1, 200_000)
+
+
+def test_a_code_with_a_line_break_is_no_number(spark):
+    from ledgerline.functions.parsing import integer_code
+
+    codes = spark.createDataFrame([("51234",), ("51234.0",), ("51234\n",)], "c string")
+    assert [r[0] for r in codes.select(integer_code(F.col("c"))).collect()] == ["51234", "51234", None]
+
+
 def test_step_changes_flag_big_moves(spark):
     monthly = spark.createDataFrame(
         [(dt.datetime(2011, 1, 1), 1, 10.0, 1.0), (dt.datetime(2011, 3, 1), 1, 25.0, 1.0), (dt.datetime(2011, 4, 1), 1, 0.0, 1.0),

@@ -45,16 +45,28 @@ TEXTS = {
     "unknown": ("SELECT * FROM customers", False, None, None),
     "typo": ("SELEC * FROM sales_clean", False, None, None),
     "files": ("SELECT * FROM parquet.`/tmp`", False, None, None),
+    "schema": ("SELECT * FROM Public.Total_Revenue", True, 1, False),
+    "comment": ("-- the months\nSELECT /* all */ count(*) FROM monthly_sales", True, 1, False),
+    "constant": ("SELECT 1", True, 1, False),
+    "brackets": ("SELECT 1) AS a, (SELECT 2", False, None, None),
+    "subquery": ("SELECT (SELECT max(id) FROM other_table) FROM sales_clean", False, None, None),
+    "java": ("SELECT reflect('java.lang.System', 'lineSeparator')", False, None, None),
+    "insert": ("WITH a AS (SELECT 1) INSERT INTO other_table SELECT * FROM a", False, None, None),
+    "column": ("SELECT no_such_column FROM sales_clean", True, None, None),
+    "zero": ("SELECT 1 / (quantity - quantity) FROM sales_clean", True, None, None),
 }
 
 
 def test_adhoc_sql_accepts_queries_and_rejects_the_rest(spark, published):
     session, allowed = published
+    other = tempfile.mkdtemp(prefix="other-") + "/table"
+    spark.range(3).write.parquet(other)
+    session.read.parquet(other).createOrReplaceTempView("other_table")
     summary, rows = query.run_queries(session, {k: v[0] for k, v in TEXTS.items()}, allowed)
     got = {r["text_id"]: (r["accepted"], r["row_count"], r["truncated"]) for r in summary.collect()}
     assert got == {k: v[1:] for k, v in TEXTS.items()}
     kept = {r["text_id"]: 0 for r in rows.collect()}
-    assert set(kept) == {k for k, v in TEXTS.items() if v[1]}
+    assert set(kept) == {k for k, v in TEXTS.items() if v[2]}
     assert spark.catalog.tableExists("monthly_stats") is False or spark.table("monthly_stats").count() == 1
 
 
@@ -62,7 +74,7 @@ def test_adhoc_sql_plan_keeps_rows_per_question(spark, sf_small):
     out = query_plans.adhoc_sql(spark, sf_small).collect()
     log = spark.read.parquet(os.path.join(sf_small, "question_log.parquet"))
     assert len(out) == log.filter(F.col("sql_text").isNotNull()).select("question_id").distinct().count()
-    assert all((r["row_count"] is None) == (not r["accepted"]) for r in out)
+    assert all(r["row_count"] is None for r in out if not r["accepted"])
 
 
 def test_rows_as_json_round_trip(spark, sf_small):

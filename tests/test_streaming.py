@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, sales, usage
+from ledgerline.plans import sales as sales_plans
+from ledgerline.plans import streams
 from ledgerline.plans.tables import SAMPLE_SALT
 from ledgerline.schemas import BRONZE_SCHEMA, RAW_COLUMNS, SILVER_COLUMNS
 from ledgerline.sources.lake import read_latest
@@ -96,3 +100,20 @@ def test_question_activity_counts_copies_across_batches_once(spark, sf_small):
     got = read_latest(spark, f"{root}/question_activity")
     cols = ["day", "route", "questions", "sessions", "with_vector"]
     assert _rows(got, cols) == _rows(usage.question_activity(log), cols)
+
+
+def test_streams_read_a_table_of_several_files(spark, sf_small):
+    """A table stored as a folder of part files gives the same rows as one file."""
+    folder = tempfile.mkdtemp(prefix="parts-")
+    for name in ("retail_lines", "question_log"):
+        spark.read.parquet(os.path.join(sf_small, f"{name}.parquet")).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert streams.streaming_bronze_ingest(spark, folder).count() == spark.read.parquet(f"{folder}/retail_lines.parquet").count()
+    cols = ["sale_month", "invoices_count", "revenue", "items_sold"]
+    assert _rows(streams.streaming_monthly_sales(spark, folder), cols) == _rows(sales_plans.monthly_sales(spark, folder), cols)
+    cols = ["day", "route", "questions"]
+    assert _rows(streams.streaming_question_activity(spark, folder), cols) == _rows(streams.question_activity(spark, folder), cols)
+
+
+def test_a_missing_table_is_an_error(spark):
+    with pytest.raises(AnalysisException):
+        streams.streaming_bronze_ingest(spark, tempfile.mkdtemp(prefix="nothing-"))
