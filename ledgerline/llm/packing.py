@@ -62,7 +62,7 @@ class _Tokens(dict):
         if (ids := self.parts.get(text)) is None:
             if len(self.parts) >= self.limit:
                 self.parts.clear()
-            seen = text if text.isascii() else text.encode().decode("latin-1").translate(self.letters)
+            seen = text if text.isascii() and text.isprintable() else text.encode().decode("latin-1").translate(self.letters)
             ids = self.parts[text] = np.array([t.id for t in self.model.tokenize(seen)], "<u4").tobytes()
         return ids
 
