@@ -8,6 +8,7 @@ of a template keeps its lines.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,21 +21,28 @@ from ledgerline.llm.common import WordHashes, stored, utf8
 DEPTH = 3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 VARIABLE = 1
+_DIGIT = re.compile(rb"[0-9]")
 
 
 class _Masked(WordHashes):
     """Words that hold a digit are all the same, variable word."""
 
     def code(self, word: bytes) -> int:
-        return VARIABLE if any(48 <= c < 58 for c in word) else super().code(word) | 2
+        return VARIABLE if _DIGIT.search(word) else super().code(word) | 2
 
 
-def _folded(codes: np.ndarray, seed: int) -> int:
-    """An order-sensitive 64-bit hash, as a signed number."""
-    steps = np.arange(1, len(codes) + 1, dtype=np.uint64) * _MIX | np.uint64(1)
-    mixed = (codes ^ codes >> np.uint64(31)) * steps
-    total = (int((mixed ^ mixed >> np.uint64(29)).sum()) * int(_MIX) + seed) % (1 << 64)
-    return (total ^ total >> 32) - (1 << 63)
+def _fold(words: list[bytes], sizes: list[int], hashes: WordHashes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """Leaf, line hash and packed words of lines that stand one after another in ``words``."""
+    codes, length = hashes.array(words), np.array(sizes)
+    starts = length.cumsum() - length
+    place = np.arange(len(codes)) - np.repeat(starts, length)
+    mixed = (codes ^ codes >> np.uint64(31)) * (place.astype(np.uint64) * _MIX * np.uint64(2) + np.uint64(1))
+    mixed ^= mixed >> np.uint64(29)
+    ends = lambda x: (x ^ x >> np.uint64(32)).view(np.int64)
+    line = np.add.reduceat(mixed, starts) * _MIX
+    leaf = (np.add.reduceat(np.where(place < DEPTH, mixed, np.uint64(0)), starts) + length.astype(np.uint64)) * _MIX
+    short = (codes >> np.uint64(48)).astype("<u2").tobytes()
+    return ends(leaf), ends(line), [short[2 * i:2 * (i + n)] for i, n in zip(starts.tolist(), sizes, strict=True)]
 
 
 def parse_lines(docs: DataFrame, least_words: int) -> DataFrame:
@@ -42,20 +50,35 @@ def parse_lines(docs: DataFrame, least_words: int) -> DataFrame:
 
     ``leaf`` and ``line`` are hashes, ``words`` 16 bits of each word's hash.
     """
+    names = ["doc_id", "line_no", "leaf", "line", "words"]
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Masked()
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                b = whole.slice(at, 500)
-                rows = []
-                for doc, text in zip(b.column("doc_id").to_pylist(), utf8(b.column("text")), strict=True):
-                    for i, line in enumerate(text.split(b"\n")):
-                        words = line.split()
-                        if len(words) >= least_words:
-                            codes = hashes.array(words)
-                            short = (codes >> np.uint64(48)).astype("<u2")
-                            rows.append((doc, i, _folded(codes[:DEPTH], len(codes)), _folded(codes, 0), short.tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [()] * 5, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["doc_id", "line_no", "leaf", "line", "words"])
+        ids: list[int] = []
+        places: list[int] = []
+        sizes: list[int] = []
+        words: list[bytes] = []
+
+        def folded() -> pa.RecordBatch:
+            leaf, line, short = _fold(words, sizes, hashes)
+            out = pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(leaf), pa.array(line), pa.array(short, pa.binary())], names)
+            for held in (ids, places, sizes, words):
+                held.clear()
+            return out
+
+        for b in batches:
+            for doc, text in zip(b.column("doc_id").to_pylist(), utf8(b.column("text")), strict=True):
+                for i, line in enumerate(text.split(b"\n")):
+                    own = line.split()
+                    if len(own) >= least_words:
+                        ids.append(doc)
+                        places.append(i)
+                        sizes.append(len(own))
+                        words += own
+                if len(words) > 100_000:
+                    yield folded()
+        if words:
+            yield folded()
 
     return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(parse, "doc_id long, line_no int, leaf long, line long, words binary")
 
