@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -37,6 +38,10 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Tokens(dict):
     """Token ids (packed 32-bit numbers) of each distinct blank-separated word.
 
@@ -45,7 +50,7 @@ class _Tokens(dict):
     others take the tokenizer's whole way.
     """
 
-    limit = 200_000
+    limit = 400_000
 
     def __init__(self, source: str):
         from tokenizers import Tokenizer
@@ -56,20 +61,20 @@ class _Tokens(dict):
         self.model, self.letters, self.parts = self.tokenizer.model, _byte_letters(), {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def part(self, text: str) -> bytes:
         if (ids := self.parts.get(text)) is None:
             if len(self.parts) >= self.limit:
                 self.parts.clear()
             seen = text if text.isascii() and text.isprintable() else text.encode().decode("latin-1").translate(self.letters)
-            ids = self.parts[text] = np.array([t.id for t in self.model.tokenize(seen)], "<u4").tobytes()
+            ids = self.parts[text] = _packed([t.id for t in self.model.tokenize(seen)])
         return ids
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        if len(word) < 200 and (word.isascii() or max(word) < "\u0300" and not _ODD.search(word)):
+        if len(word) < 200 and (word.isascii() or not _ODD.search(word)):
             ids = b"".join(map(self.part, _CUT.findall(word.lower())))
         else:
             ids = self.whole(word)
@@ -80,8 +85,8 @@ class _Tokens(dict):
         return self.whole(text) if _SPLIT_UNLIKE_SPACE.search(text) else b"".join(map(self.__getitem__, text.split()))
 
 
-#: Latin characters whose class or lower case differs between libraries, and number signs.
-_ODD = re.compile("[\u0130\xaa\xba\xb2\xb3\xb9\xbc-\xbe\x80-\x9f\u02b0-\u02ff]")
+#: Characters beyond plain Latin letters, or whose class or lower case differs between libraries.
+_ODD = re.compile("[\u0130\xaa\xba\xb2\xb3\xb9\xbc-\xbe\x80-\x9f\u02b0-\U0010ffff]")
 
 
 @functools.lru_cache(2)
