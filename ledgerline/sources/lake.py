@@ -52,7 +52,7 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 def find_version(spark: SparkSession, root: str, tag: str) -> str | None:
     """Path of the complete version published under ``tag``, or None."""
     for name in _complete_versions(spark, root):
-        if name.endswith(f"-{tag}"):
+        if name.removeprefix(VERSION_PREFIX).partition("-")[2] == tag:
             return f"{root}/{name}"
     return None
 

@@ -8,6 +8,8 @@ outputs are idempotent by batch id, so a batch replayed after a stop changes not
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,8 +118,10 @@ def run_silver_upsert(
     if not salt:
         raise ValueError("the silver stream needs a pseudonymisation salt")
 
+    progress = zlib.crc32(checkpoint.encode())  # another checkpoint counts its batches from 0 again
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, root, cleaning.clean_batch(cleaning.bronze(batch), salt), f"batch{batch_id}", monthly)
+        upsert_batch(spark, root, cleaning.clean_batch(cleaning.bronze(batch), salt), f"batch{progress:08x}-{batch_id}", monthly)
 
     stream = file_stream(spark, folder, RAW_SCHEMA, glob, files_per_batch)
     query = (

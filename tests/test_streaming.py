@@ -14,7 +14,7 @@ from ledgerline.plans import sales as sales_plans
 from ledgerline.plans import streams
 from ledgerline.plans.tables import SAMPLE_SALT
 from ledgerline.schemas import BRONZE_SCHEMA, RAW_COLUMNS, SILVER_COLUMNS
-from ledgerline.sources.lake import read_latest
+from ledgerline.sources.lake import find_version, publish, read_latest
 from ledgerline.streaming import jobs
 
 
@@ -117,3 +117,18 @@ def test_streams_read_a_table_of_several_files(spark, sf_small):
 def test_a_missing_table_is_an_error(spark):
     with pytest.raises(AnalysisException):
         streams.streaming_bronze_ingest(spark, tempfile.mkdtemp(prefix="nothing-"))
+
+
+def test_a_new_checkpoint_over_old_silver_adds_its_rows(spark, sf_small):
+    raw = spark.read.parquet(os.path.join(sf_small, "retail_lines.parquet"))
+    first, second = _split(raw, tempfile.mkdtemp(prefix="split-"), 2)
+    root = tempfile.mkdtemp(prefix="silver-stream-")
+    jobs.run_silver_upsert(spark, first, root, f"{root}/checkpoint-a", SAMPLE_SALT, monthly=False)
+    jobs.run_silver_upsert(spark, second, root, f"{root}/checkpoint-b", SAMPLE_SALT, monthly=False)
+    assert jobs.read_stream_silver(spark, root).count() == cleaning.silver(cleaning.bronze(raw), SAMPLE_SALT).count()
+
+
+def test_run_ids_match_as_a_whole(spark):
+    root = tempfile.mkdtemp(prefix="versions-")
+    path = publish(spark.range(1), root, tag="2024-05-01")
+    assert find_version(spark, root, "2024-05-01") == path and find_version(spark, root, "05-01") is None
