@@ -16,11 +16,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from ledgerline.operators.retrieval import index_summary
 from ledgerline.plans import medallion, refresh
-from ledgerline.schemas import SILVER_SCHEMA
 from ledgerline.session import session_salt
 from ledgerline.sources.files import markdown_folder_scan
-from ledgerline.sources.lake import read_latest
 from ledgerline.streaming import jobs
 
 
@@ -48,8 +47,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _refresh(spark: SparkSession, root: str, force: bool = False, check_only: bool = False) -> None:
-    silver = read_latest(spark, f"{root}/silver", SILVER_SCHEMA)
-    refresh.refresh_run(spark, silver, root, force=force, check_only=check_only).show(truncate=False)
+    refresh.refresh_published(spark, root, force=force, check_only=check_only).show(truncate=False)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -70,7 +68,10 @@ def main(argv: list[str] | None = None) -> None:
         _refresh(spark, args.root, args.force, args.check_only)
     elif args.command == "index":
         path = refresh.build_index(markdown_folder_scan(spark, args.docs), f"{args.root}/index")
-        print(path or "no chunks: the previous index stays in place")
+        if path:
+            index_summary(spark.read.parquet(path)).show(truncate=False)
+        else:
+            print("no chunks: the previous index stays in place")
     elif args.command == "stream-silver":
         salt = session_salt(spark)
         jobs.run_silver_upsert(

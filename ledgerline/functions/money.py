@@ -15,14 +15,22 @@ _DEC = "decimal(24,12)"
 
 
 def line_revenue(quantity: Column, unit_price: Column) -> Column:
-    """Quantity times unit price, computed in decimal and rounded half-up to pence."""
+    """Quantity times unit price, computed in decimal and rounded half-up to pence.
+
+    Where a factor is too large for the decimal type, the product is taken in doubles, so
+    a finite amount never becomes null.
+    """
     exact = quantity.try_cast(_DEC) * unit_price.try_cast(_DEC)
-    return F.round(exact, 2).cast("double")
+    rough = quantity * unit_price
+    return F.coalesce(F.round(exact, 2).cast("double"), F.when(F.abs(rough) < float("inf"), rough))
 
 
 def to_pence(amount: Column) -> Column:
-    """A money amount with at most two decimals as a whole number of pence."""
-    return F.round(amount.try_cast("decimal(20,2)") * 100).cast("long")
+    """A money amount with at most two decimals as a whole number of pence.
+
+    An amount beyond the range of a long fails the query rather than dropping out of sums.
+    """
+    return F.round(amount.cast("decimal(20,2)") * 100).cast("long")
 
 
 def sum_pence(amount: Column) -> Column:

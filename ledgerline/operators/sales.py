@@ -206,3 +206,14 @@ def clean_snapshot(sales: DataFrame) -> DataFrame:
         F.date_format(F.min("sale_date"), "yyyy-MM-dd").alias("min_date"),
         F.date_format(F.max("sale_date"), "yyyy-MM-dd").alias("max_date"),
     )
+
+
+def gold_frames(silver: DataFrame) -> dict[str, DataFrame]:
+    """The four gold tables as plans over silver."""
+    monthly = monthly_sales(silver)
+    return {
+        "total_revenue": total_revenue(silver),
+        "top_products": top_products(silver),
+        "monthly_sales": monthly,
+        "monthly_stats": monthly_stats(monthly),
+    }

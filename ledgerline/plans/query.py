@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import query as ops
 from ledgerline.operators import sales
-from ledgerline.plans.medallion import gold_frames, ingest_bronze, clean_silver, publish_gold, read_export
-from ledgerline.plans.tables import SALES_CLEAN_CTE, salt_of, silver_of
-from ledgerline.session import new_work_dir
+from ledgerline.plans.medallion import ingest_bronze, clean_silver, publish_gold, read_export
+from ledgerline.plans.tables import SALES_CLEAN_CTE, silver_of
+from ledgerline.session import new_work_dir, session_salt
 from ledgerline.sources.files import read_table, table_path
 from ledgerline.sources.lake import latest_version
 
@@ -26,7 +26,7 @@ def _one_per_question(spark: SparkSession, data_dir: str, column: str) -> DataFr
 
 def named_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged metric request resolved against the catalog and the gold tables."""
-    gold = gold_frames(silver_of(spark, data_dir))
+    gold = sales.gold_frames(silver_of(spark, data_dir))
     catalog = read_table(spark, data_dir, "metric_catalog")
     return ops.resolve_metric_requests(_one_per_question(spark, data_dir, "metric_id"), catalog, gold)
 
@@ -49,7 +49,7 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = new_work_dir(spark, "adhoc-sql")
     ingest_bronze(read_export(spark, table_path(data_dir, "retail_lines"), fmt="parquet"), root)
-    clean_silver(spark, root, salt_of(spark))
+    clean_silver(spark, root, session_salt(spark))
     publish_gold(spark, root, register_views=False)
     views = {"sales_clean": latest_version(spark, f"{root}/silver")}
     views.update({name: latest_version(spark, f"{root}/{name}") for name in ops.QUERY_VIEWS if name != "sales_clean"})

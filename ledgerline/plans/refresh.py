@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators import quality, reports, retrieval
-from ledgerline.plans.medallion import gold_frames
-from ledgerline.plans.tables import SALES_CLEAN_CTE, silver_of
-from ledgerline.schemas import EMBEDDING_DIM
+from ledgerline.operators import quality, reports, retrieval, sales
+from ledgerline.plans.tables import silver_of
+from ledgerline.schemas import EMBEDDING_DIM, SILVER_SCHEMA
 from ledgerline.session import new_work_dir
 from ledgerline.sources.files import read_table
-from ledgerline.sources.lake import latest_version, publish
+from ledgerline.sources.lake import latest_version, publish, read_latest
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -118,9 +117,12 @@ def index_overwrite(chunks: DataFrame, index_root: str, dim: int = EMBEDDING_DIM
         return None
 
 
-def publish_reports(silver: DataFrame, root: str, at=None) -> str:
-    """Render the five reports and publish them as a ``(path, text, modified_at)`` table."""
-    docs = reports.report_documents(silver, gold_frames(silver))
+def publish_reports(silver: DataFrame, root: str, at=None, gold: dict[str, DataFrame] | None = None) -> str:
+    """Render the five reports and publish them as a ``(path, text, modified_at)`` table.
+
+    ``gold`` holds the stored gold tables; without it they are computed from ``silver``.
+    """
+    docs = reports.report_documents(silver, gold or sales.gold_frames(silver))
     stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
     return publish(docs.select(F.col("source").alias("path"), "text", stamp.alias("modified_at")), root)
 
@@ -133,6 +135,7 @@ def refresh_run(
     force: bool = False,
     check_only: bool = False,
     encoder=None,
+    gold: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Detect change, then (when rebuilding) write reports, rebuild the index, save state.
 
@@ -142,7 +145,7 @@ def refresh_run(
     decision = refresh_decision(silver, history, force, check_only).first()
     n_reports, n_chunks = 0, None
     if decision["rebuilt"]:
-        reports_path = publish_reports(silver, f"{root}/reports")
+        reports_path = publish_reports(silver, f"{root}/reports", gold=gold)
         index_path = build_index(spark.read.parquet(reports_path), f"{root}/index", encoder)
         n_reports = spark.read.parquet(reports_path).count()
         n_chunks = spark.read.parquet(index_path).count() if index_path else 0
@@ -156,33 +159,19 @@ def refresh_run(
     return spark.createDataFrame([row], schema)
 
 
-# --------------------------------------------------------------------------- over a folder
-
-
-def _published_silver(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Silver of the folder written once under ``root`` and read back for the later steps."""
-    return spark.read.parquet(publish(silver_of(spark, data_dir), f"{root}/silver"))
+def refresh_published(spark: SparkSession, root: str, history_seed: DataFrame | None = None, force: bool = False, check_only: bool = False) -> DataFrame:
+    """``refresh_run`` on the silver and gold tables stored under ``root``."""
+    silver = read_latest(spark, f"{root}/silver", SILVER_SCHEMA)
+    gold = {name: read_latest(spark, f"{root}/{name}") for name in ("top_products", "monthly_sales", "monthly_stats")}
+    return refresh_run(spark, silver, root, history_seed, force, check_only, gold=gold)
 
 
-def refresh_if_changed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change decision against the saved states, rebuilding when it changed."""
-    root = new_work_dir(spark, "refresh")
-    seed = read_table(spark, data_dir, "refresh_history")
-    out = refresh_run(spark, _published_silver(spark, data_dir, root), root, seed)
-    return out.select("row_count", "total_revenue", "previous_row_count", "previous_total_revenue", "changed", "rebuilt")
-
-
-def rag_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report-and-index refresh after a medallion run."""
-    root = new_work_dir(spark, "rag-refresh")
-    seed = read_table(spark, data_dir, "refresh_history")
-    silver = _published_silver(spark, data_dir, root)
-    return refresh_run(spark, silver, root, seed).select("changed", "rebuilt", "reports", "chunks")
+# --------------------------------------------------------------------------- over a folder
 
 
 def report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = silver_of(spark, data_dir)
-    return reports.report_documents(silver, gold_frames(silver))
+    return reports.report_documents(silver, sales.gold_frames(silver))
 
 
 def build_index_from_docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,17 +181,3 @@ def build_index_from_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     if path is None:
         raise EmptyIndexError("report_docs holds no chunks")
     return spark.read.parquet(path)
-
-
-# DuckDB statements of the same results, for checking.
-REFRESH_IF_CHANGED_SQL = SALES_CLEAN_CTE + """
-, fp AS (
-    SELECT count(*) AS row_count,
-           coalesce(CAST(round(sum(CAST(revenue AS DECIMAL(18,2))), 2) AS DOUBLE), 0.0) AS total_revenue
-    FROM sales_clean
-), prev AS (SELECT row_count, total_revenue FROM refresh_history ORDER BY run_id DESC LIMIT 1)
-SELECT fp.row_count, fp.total_revenue, prev.row_count AS previous_row_count,
-       prev.total_revenue AS previous_total_revenue,
-       (prev.row_count IS NULL OR fp.row_count <> prev.row_count OR fp.total_revenue <> prev.total_revenue) AS changed,
-       (prev.row_count IS NULL OR fp.row_count <> prev.row_count OR fp.total_revenue <> prev.total_revenue) AS rebuilt
-FROM fp LEFT JOIN prev ON true"""

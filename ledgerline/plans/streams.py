@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import usage
 from ledgerline.plans.sales import MONTHLY_SALES_SQL
-from ledgerline.plans.tables import SALES_CLEAN_SQL, salt_of
+from ledgerline.plans.tables import SALES_CLEAN_SQL
 from ledgerline.schemas import BRONZE_SCHEMA
-from ledgerline.session import new_work_dir
+from ledgerline.session import new_work_dir, session_salt
 from ledgerline.sources.files import read_table, table_path
 from ledgerline.sources.lake import read_latest
 from ledgerline.streaming import jobs
@@ -22,13 +22,13 @@ def streaming_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "silver-stream")
-    jobs.run_silver_upsert(spark, table_path(data_dir, "retail_lines"), root, f"{root}/checkpoint", salt_of(spark))
+    jobs.run_silver_upsert(spark, table_path(data_dir, "retail_lines"), root, f"{root}/checkpoint", session_salt(spark))
     return jobs.read_stream_silver(spark, root)
 
 
 def streaming_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "monthly-stream")
-    jobs.run_silver_upsert(spark, table_path(data_dir, "retail_lines"), root, f"{root}/checkpoint", salt_of(spark))
+    jobs.run_silver_upsert(spark, table_path(data_dir, "retail_lines"), root, f"{root}/checkpoint", session_salt(spark))
     return jobs.read_stream_monthly(spark, root)
 
 

@@ -7,17 +7,13 @@ export's columns it needs and grows with it.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import cleaning
-from ledgerline.session import SALT_CONF, session_salt
+from ledgerline.session import session_salt
 from ledgerline.sources.files import read_table
 
-_log = logging.getLogger(__name__)
-
-# The salt of the published sample tables, used only when the session names none.
+# The salt that the SQL below hashes with; a session compared with it must use the same.
 SAMPLE_SALT = "fixture-salt"
 
 
@@ -29,15 +25,8 @@ def bronze_of(spark: SparkSession, data_dir: str, source_file: str = cleaning.DE
     return cleaning.bronze(raw_of(spark, data_dir), source_file, at)
 
 
-def salt_of(spark: SparkSession) -> str:
-    """The session's salt; the sample tables' salt, with a warning, when none is set."""
-    if not spark.conf.get(SALT_CONF, None):
-        _log.warning("%s is not set; hashing customer ids with the sample tables' salt", SALT_CONF)
-    return session_salt(spark, fallback=SAMPLE_SALT)
-
-
 def silver_of(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
-    return cleaning.silver(bronze_of(spark, data_dir), salt or salt_of(spark))
+    return cleaning.silver(bronze_of(spark, data_dir), salt or session_salt(spark))
 
 
 # DuckDB SQL that states the bronze and silver layers over the raw table ``retail_lines``,

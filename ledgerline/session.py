@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 SALT_CONF = "spark.ledgerline.piiSalt"
+SALT_VARIABLE = "LEDGERLINE_PII_SALT"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -56,12 +58,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def session_salt(spark: SparkSession, fallback: str | None = None) -> str:
-    """The pseudonymisation salt from ``spark.ledgerline.piiSalt``, else ``fallback``.
+def session_salt(spark: SparkSession) -> str:
+    """The pseudonymisation salt from ``spark.ledgerline.piiSalt``, else LEDGERLINE_PII_SALT.
 
-    Raises when neither is given: customer ids are never hashed without a salt.
+    Raises when neither is set: customer ids are never hashed without a salt.
     """
-    salt = spark.conf.get(SALT_CONF, None) or fallback
+    salt = spark.conf.get(SALT_CONF, None) or os.environ.get(SALT_VARIABLE)
     if not salt:
-        raise ValueError(f"a pseudonymisation salt is required: set {SALT_CONF}")
+        raise ValueError(f"a pseudonymisation salt is required: set {SALT_CONF} or {SALT_VARIABLE}")
     return salt

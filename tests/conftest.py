@@ -7,7 +7,8 @@ import tempfile
 
 import pytest
 
-from ledgerline.session import local_session
+from ledgerline.plans.tables import SAMPLE_SALT
+from ledgerline.session import SALT_CONF, local_session
 
 
 def data_root() -> str:
@@ -21,6 +22,7 @@ def spark():
         folder = tempfile.mkdtemp(prefix="ledgerline-tests-")
         session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
+    session.conf.set(SALT_CONF, SAMPLE_SALT)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -8,6 +8,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.functions import money
 from ledgerline.operators import cleaning, insights, query, quality, sales
 from ledgerline.schemas import RAW_SCHEMA
 
@@ -213,3 +214,13 @@ def test_step_by_step_filters_match_the_rule_list(spark):
         cleaning.filter_valid_ranges(cleaning.require_not_null(cleaning.drop_cancellations(parsed)))
     )
     assert stepwise.count() == cleaning.filtered_lines(parsed).count() == 1
+
+
+def test_large_amounts_keep_their_revenue_or_fail(spark):
+    lines = spark.createDataFrame([(3.0, 2.5), (2.0, 1e12), (1e13, 3.0), (float("nan"), 1.0), (None, 1.0)], "q double, p double")
+    got = [r[0] for r in lines.select(money.line_revenue(F.col("q"), F.col("p"))).collect()]
+    assert got == [7.5, 2e12, 3e13, None, None]
+    total = lines.agg(money.pounds(money.sum_pence(money.line_revenue(F.col("q"), F.col("p"))))).first()[0]
+    assert total == 32000000000007.5
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE|CAST_OVERFLOW"):
+        spark.createDataFrame([(1e20,)], "amount double").select(money.to_pence(F.col("amount"))).collect()

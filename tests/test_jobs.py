@@ -12,6 +12,7 @@ from ledgerline.operators import cleaning, sales
 from ledgerline.plans import medallion, refresh
 from ledgerline.plans.tables import SAMPLE_SALT, silver_of
 from ledgerline.schemas import SILVER_COLUMNS, SILVER_SCHEMA
+from ledgerline.session import SALT_CONF, SALT_VARIABLE
 from ledgerline.sources.lake import latest_version, publish, read_latest
 
 
@@ -55,6 +56,46 @@ def test_gold_rerun_writes_identical_tables(spark, sf_small):
     assert spark.table("monthly_sales").count() == spark.read.parquet(first["monthly_sales"]).count()
 
 
+def test_stored_gold_is_checked_against_silver(spark, sf_small):
+    root = medallion.up_to_gold(spark, sf_small, "reconcile")
+    assert all(r["ok"] for r in medallion.reconcile_published(spark, root).collect())
+    total = read_latest(spark, f"{root}/total_revenue")
+    publish(total.select((F.col("total_revenue") + 1).alias("total_revenue")), f"{root}/total_revenue")
+    ok = {r["check_name"]: r["ok"] for r in medallion.reconcile_published(spark, root).collect()}
+    assert ok == {"total_vs_silver": False, "months_vs_total": False, "items_vs_silver": True}
+
+
+def test_rejects_are_stored_next_to_silver(spark, sf_small):
+    root = tempfile.mkdtemp(prefix="rejects-")
+    raw = _raw(spark, sf_small)
+    medallion.ingest_bronze(raw, root)
+    medallion.clean_silver(spark, root, SAMPLE_SALT)
+    medallion.quarantine_rejects(spark, root)
+    rows = {name: read_latest(spark, f"{root}/{name}").count() for name in ("silver", "silver_rejects")}
+    assert rows["silver"] + rows["silver_rejects"] == raw.count() and rows["silver_rejects"] > 0
+
+
+def test_layers_need_a_salt(spark, sf_small, monkeypatch):
+    monkeypatch.delenv(SALT_VARIABLE, raising=False)
+    spark.conf.unset(SALT_CONF)
+    try:
+        with pytest.raises(ValueError, match="salt"):
+            medallion.silver_clean(spark, sf_small)
+        with pytest.raises(ValueError, match="salt"):
+            silver_of(spark, sf_small)
+    finally:
+        spark.conf.set(SALT_CONF, SAMPLE_SALT)
+
+
+def test_reports_read_the_stored_gold(spark, sf_small):
+    root = medallion.up_to_gold(spark, sf_small, "refresh")
+    assert refresh.refresh_published(spark, root).first()["reports"] == 5
+    silver = read_latest(spark, f"{root}/silver", SILVER_SCHEMA)
+    fresh = refresh.reports.report_documents(silver, sales.gold_frames(silver))
+    stored = read_latest(spark, f"{root}/reports")
+    assert _rows(stored, ["path", "text"]) == _rows(fresh, ["source", "text"])
+
+
 def test_failed_validation_keeps_the_previous_version(spark):
     root = tempfile.mkdtemp(prefix="lake-")
     first = publish(spark.range(3), root)

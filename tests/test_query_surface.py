@@ -130,7 +130,7 @@ def test_bronze_round_trip_keeps_every_row(spark, sf_small):
 
 def test_reports_print_the_computed_figures(spark, sf_small):
     silver = silver_of(spark, sf_small)
-    docs = {r["source"]: r["text"] for r in reports.report_documents(silver, medallion.gold_frames(silver)).collect()}
+    docs = {r["source"]: r["text"] for r in reports.report_documents(silver, sales.gold_frames(silver)).collect()}
     assert sorted(docs) == sorted(reports.REPORT_SOURCES)
     total = sales.total_revenue(silver).first()["total_revenue"]
     assert f"£{total:,.2f}" in docs["01-monthly-revenue.md"]
