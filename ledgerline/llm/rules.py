@@ -26,6 +26,8 @@ SYMBOLS = b"#*$%&|<>"
 FLOORS = (0.5, 0.08, 0.05, 0.15, 0.15)
 DIMENSIONS = len(FLOORS)
 EVERY_GROUP = "\x00all"
+#: Rows of one group meet its estimates in so many places, so a group of any size spreads over tasks.
+SHARDS = 256
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -92,9 +94,17 @@ def _solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["grp", "core", "centre", "inverse"])
 
 
+def _join_group(rows: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` (grp, shard, ...) with the single row of ``estimates`` for their group."""
+    copies = estimates.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1))))
+    return rows.join(copies, ["grp", "shard"], how)
+
+
 def robust_cores(points: DataFrame, steps: int = 3, core: float = 0.75) -> DataFrame:
     """(grp, core, centre, inverse, typical) of the tightest ``core`` share of each group's points.
 
+    ``points`` has grp, shard (0 to ``SHARDS`` - 1, spread evenly) and the vector x.
+
     Starts from the medians and moves by concentration steps: each keeps the nearest
     share under the last estimate and estimates anew. Every step reads all points and
     only sums are shuffled. ``typical`` is the median squared distance of all points.
@@ -104,13 +114,13 @@ def robust_cores(points: DataFrame, steps: int = 3, core: float = 0.75) -> DataF
     scale = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + FLOORS[i] ** 2 for i in range(d)]
     state = middle.select("grp", F.array(*(F.col(f"q{i}")[1] for i in range(d))).alias("centre"), F.array(*((1 / scale[i] if i == j else F.lit(0.0)) for i in range(d) for j in range(d))).alias("inverse"))
     for _ in range(steps):
-        far = points.join(state, "grp").select("grp", "x", _distance().alias("d2"))
+        far = _join_group(points, state).select("grp", "shard", "x", _distance().alias("d2"))
         near = far.groupBy("grp").agg(F.percentile_approx("d2", core, 1000).alias("limit"))
-        sums = far.join(near, "grp").where("d2 <= limit").groupBy("grp").agg(
+        sums = _join_group(far, near).where("d2 <= limit").groupBy("grp").agg(
             F.count(F.lit(1)).alias("n"), F.array(*(F.sum(F.col("x")[i]) for i in range(d))).alias("sums"),
             F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(d) for j in range(d))).alias("products"))
         state = stored(spark, sums.mapInPandas(_solve, "grp string, core long, centre array<double>, inverse array<double>"), "cores")
-    typical = points.join(state, "grp").groupBy("grp").agg(F.percentile_approx(_distance(), 0.5, 1000).alias("typical"))
+    typical = _join_group(points, state).groupBy("grp").agg(F.percentile_approx(_distance(), 0.5, 1000).alias("typical"))
     return state.join(typical, "grp")
 
 
@@ -126,12 +136,12 @@ def judge_quality(docs: DataFrame, tail: float = 1e-9, fewest_rows: int = 200) -
     spark = docs.sparkSession
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     name = F.concat_ws("\x01", F.coalesce("lang", F.lit("\x02")), F.coalesce("source", F.lit("\x02")))
-    counts = stored(spark, text_statistics(docs).withColumns({"base_failed": failed, "grp": name, "x": F.array(*_vector())}).drop("lang", "source"), "statistics")
-    points = counts.where(~F.col("base_failed")).select("x", F.explode(F.array("grp", F.lit(EVERY_GROUP))).alias("grp"))
+    counts = stored(spark, text_statistics(docs).withColumns({"base_failed": failed, "grp": name, "shard": F.pmod(F.xxhash64("doc_id", *_COUNTS), F.lit(SHARDS)).cast("int"), "x": F.array(*_vector())}).drop("lang", "source"), "statistics")
+    points = counts.where(~F.col("base_failed")).select("x", "shard", F.explode(F.array("grp", F.lit(EVERY_GROUP))).alias("grp"))
     cores = robust_cores(points).withColumn("typical", F.greatest(F.col("typical") / chi_square(0.5, DIMENSIONS), F.lit(1.0)))
     own = cores.where((F.col("core") >= fewest_rows) & (F.col("grp") != EVERY_GROUP))
     every = cores.where(F.col("grp") == EVERY_GROUP).first()
-    judged = counts.join(own, "grp", "left")
+    judged = _join_group(counts, own, "left")
     if every:
         judged = judged.withColumns({c: F.coalesce(c, F.lit(every[c])) for c in ("centre", "inverse", "typical")})
     inside = F.coalesce(_distance() / F.col("typical") <= chi_square(1 - tail, DIMENSIONS), F.lit(True))
