@@ -22,8 +22,14 @@ from ledgerline.llm.common import WordHashes, stored, utf8
 WINDOW = 8
 FEWEST_WORDS = 20
 SYMBOLS = b"#*$%&|<>"
-#: Smallest spread per dimension: below it, differences say nothing about quality.
-FLOORS = (0.5, 0.08, 0.05, 0.15, 0.15)
+#: Units that the shortest judged texts count in each dimension: one text, 20 words, their 100
+#: characters, ten lines, and ten runs of repeated words.
+UNITS = (1, 20, 100, 10, 10)
+#: Smallest spread per dimension: the root of a share of n units varies by 0.5 / sqrt(n) by chance, and
+#: so does the log of a mean of n word lengths. Smaller differences say nothing about quality.
+FLOORS = tuple(0.5 / n**0.5 for n in UNITS)
+#: Share of clean texts that may be rejected as outliers.
+FALSE_REJECTIONS = 0.001
 DIMENSIONS = len(FLOORS)
 EVERY_GROUP = "\x00all"
 #: Rows of one group meet its estimates in so many places, so a group of any size spreads over tasks.
@@ -124,14 +130,15 @@ def robust_cores(points: DataFrame, steps: int = 3, core: float = 0.75) -> DataF
     return state.join(typical, "grp")
 
 
-def judge_quality(docs: DataFrame, tail: float = 1e-9, fewest_rows: int = 200) -> DataFrame:
+def judge_quality(docs: DataFrame, false_rejections: float = FALSE_REJECTIONS, fewest_rows: int = 200) -> DataFrame:
     """doc_id, the counts, ``base_failed`` and ``kept`` for every row of ``docs``.
 
     A text fails the plain limits with fewer than 20 words or over 30 % of its words in
     repeated runs. Others are compared with the texts of their language and source, or
-    with all texts if that group's core has fewer than ``fewest_rows``; they go when a
-    text of the core would lie so far out with probability ``tail`` only. Null languages and
-    sources are groups like any other. Repeated rows get equal verdicts.
+    with all texts if that group's core has fewer than ``fewest_rows``; they go when
+    only a share ``false_rejections`` of clean, normally spread texts would lie so far out. In a
+    group without signs or repeated lines, 6 % signs or 60 % repeated lines suffice alone. Null
+    languages and sources are groups like any other. Repeated rows get equal verdicts.
     """
     spark = docs.sparkSession
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
@@ -144,5 +151,5 @@ def judge_quality(docs: DataFrame, tail: float = 1e-9, fewest_rows: int = 200) -
     judged = _join_group(counts, own, "left")
     if every:
         judged = judged.withColumns({c: F.coalesce(c, F.lit(every[c])) for c in ("centre", "inverse", "typical")})
-    inside = F.coalesce(_distance() / F.col("typical") <= chi_square(1 - tail, DIMENSIONS), F.lit(True))
+    inside = F.coalesce(_distance() / F.col("typical") <= chi_square(1 - false_rejections, DIMENSIONS), F.lit(True))
     return judged.select("doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & inside).alias("kept"))

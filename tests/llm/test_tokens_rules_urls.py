@@ -109,6 +109,25 @@ def test_outliers_go_and_the_rest_stays(spark):
     assert {r["doc_id"] for r in got.where("not kept").collect()} == set(range(0, 600, 10))
 
 
+def test_one_moderate_outlying_statistic_is_enough(spark):
+    """Made-up texts: some have 7 % signs, some repeat short lines between others, the rest are clean."""
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9)))
+    line = lambda: " ".join(word() for _ in range(5))
+    def text(i):
+        lines = [line() for _ in range(rng.randint(20, 40))]
+        if i % 40 == 1:
+            lines = [x + " ||" for x in lines]
+        if i % 40 == 2:
+            menu = [word() for _ in range(4)]
+            lines = [x for own in lines[:8] for x in (own, *rng.sample(menu, 3))]
+        return "\n".join(lines)
+    rows = [(i, text(i), "en", "s") for i in range(600)]
+    got = rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r["base_failed"] for r in got)
+    assert {r["doc_id"] for r in got if not r["kept"]} == {i for i in range(600) if i % 40 in (1, 2)}
+
+
 RULES = [urls.Rule("allow", "com"), urls.Rule("block", "example.com", "/en/"), urls.Rule("allow", "www.example.com", "/en/"), urls.Rule("block", "net", "/es/")]
 
 
