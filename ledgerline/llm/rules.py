@@ -2,8 +2,9 @@
 
 Each text gets a vector of transformed statistics. For every group the operator finds the
 three quarters of its texts whose covariance is smallest (the minimum covariance
-determinant), by repeated concentration steps over all rows, and rejects texts whose
-Mahalanobis distance from that core is beyond anything the core would show.
+determinant), by repeated concentration steps over all rows. The fewer texts a group has, the
+more its estimate leans on those of its language and of all texts. Texts go when their
+Mahalanobis distance is beyond what all but a stated share of clean texts would show.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ FLOORS = tuple(0.5 / n**0.5 for n in UNITS)
 #: Share of clean texts that may be rejected as outliers.
 FALSE_REJECTIONS = 0.001
 DIMENSIONS = len(FLOORS)
-EVERY_GROUP = "\x00all"
+#: How many texts of its own a group needs to count as much as the wider group around it.
+PRIOR = 50
 #: Rows of one group meet its estimates in so many places, so a group of any size spreads over tasks.
 SHARDS = 256
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -90,14 +92,14 @@ def _distance() -> Column:
 
 
 def _solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Centre and inverse covariance of each group, from sums of the values and their products."""
+    """Centre, covariance and its inverse of each group, from sums of the values and their products."""
     for f in frames:
         rows = []
         for r in f.itertuples(index=False):
             centre = np.array(r.sums) / r.n
-            spread = np.array(r.products).reshape(DIMENSIONS, DIMENSIONS) / r.n - np.outer(centre, centre)
-            rows.append((r.grp, r.n, centre.tolist(), np.linalg.inv(spread + np.diag(np.square(FLOORS))).ravel().tolist()))
-        yield pd.DataFrame(rows, columns=["grp", "core", "centre", "inverse"])
+            spread = np.array(r.products).reshape(DIMENSIONS, DIMENSIONS) / r.n - np.outer(centre, centre) + np.diag(np.square(FLOORS))
+            rows.append((r.grp, r.n, centre.tolist(), spread.ravel().tolist(), np.linalg.inv(spread).ravel().tolist()))
+        yield pd.DataFrame(rows, columns=["grp", "core", "centre", "spread", "inverse"])
 
 
 def _join_group(rows: DataFrame, estimates: DataFrame, how: str = "inner") -> DataFrame:
@@ -107,13 +109,14 @@ def _join_group(rows: DataFrame, estimates: DataFrame, how: str = "inner") -> Da
 
 
 def robust_cores(points: DataFrame, steps: int = 3, core: float = 0.75) -> DataFrame:
-    """(grp, core, centre, inverse, typical) of the tightest ``core`` share of each group's points.
+    """(grp, core, centre, spread) of the tightest ``core`` share of each group's points.
 
     ``points`` has grp, shard (0 to ``SHARDS`` - 1, spread evenly) and the vector x.
 
     Starts from the medians and moves by concentration steps: each keeps the nearest
     share under the last estimate and estimates anew. Every step reads all points and
-    only sums are shuffled. ``typical`` is the median squared distance of all points.
+    only sums are shuffled. ``spread`` is the core's covariance, widened where the median
+    distance of all points is larger than it would be for normally spread ones.
     """
     spark, d = points.sparkSession, DIMENSIONS
     middle = points.groupBy("grp").agg(*(F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(d)))
@@ -125,31 +128,61 @@ def robust_cores(points: DataFrame, steps: int = 3, core: float = 0.75) -> DataF
         sums = _join_group(far, near).where("d2 <= limit").groupBy("grp").agg(
             F.count(F.lit(1)).alias("n"), F.array(*(F.sum(F.col("x")[i]) for i in range(d))).alias("sums"),
             F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(d) for j in range(d))).alias("products"))
-        state = stored(spark, sums.mapInPandas(_solve, "grp string, core long, centre array<double>, inverse array<double>"), "cores")
+        state = stored(spark, sums.mapInPandas(_solve, "grp string, core long, centre array<double>, spread array<double>, inverse array<double>"), "cores")
     typical = _join_group(points, state).groupBy("grp").agg(F.percentile_approx(_distance(), 0.5, 1000).alias("typical"))
-    return state.join(typical, "grp")
+    wider = F.greatest(F.col("typical") / chi_square(0.5, d), F.lit(1.0))
+    return state.join(typical, "grp").select("grp", "core", "centre", F.transform("spread", lambda s: s * wider).alias("spread"))
 
 
-def judge_quality(docs: DataFrame, false_rejections: float = FALSE_REJECTIONS, fewest_rows: int = 200) -> DataFrame:
+def _group(*names: Column | str) -> Column:
+    """The name of a group of texts: of all, of a language, or of a language and source."""
+    return F.to_json(F.array(*names).cast("array<string>"))
+
+
+def _mix(n: int, own: tuple[np.ndarray, np.ndarray], wider: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and covariance of a mixture in which an estimate from ``n`` texts has the share n / (n + ``PRIOR``)."""
+    share, gap = n / (n + PRIOR), own[0] - wider[0]
+    return wider[0] + share * gap, share * own[1] + (1 - share) * wider[1] + share * (1 - share) * np.outer(gap, gap)
+
+
+def blended_cores(cores: DataFrame) -> DataFrame:
+    """(grp, centre, inverse) of each language and source, from the ``cores`` of all three kinds of group.
+
+    A group's own estimate is mixed with that of its language, and that one with all texts',
+    by weights that change smoothly with the number of texts. The gap between the centres
+    widens the mixture, so a small group of another kind keeps its typical texts.
+    """
+    names = F.from_json("grp", "array<string>")
+    every = cores.where(F.size(names) == 0).first()
+    languages = cores.where(F.size(names) == 1).select("grp", *(F.col(c).alias(f"wider_{c}") for c in ("core", "centre", "spread")))
+    own = cores.where(F.size(names) == 2).select(F.col("grp").alias("own"), F.pmod(F.xxhash64("grp"), F.lit(SHARDS)).cast("int").alias("shard"), _group(names[0]).alias("grp"), "core", "centre", "spread")
+    moments = lambda centre, spread: (np.array(centre), np.array(spread).reshape(DIMENSIONS, DIMENSIONS))
+
+    def mix(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            rows = []
+            for r in f.itertuples(index=False):
+                language = _mix(r.wider_core, moments(r.wider_centre, r.wider_spread), moments(every["centre"], every["spread"]))
+                centre, spread = _mix(r.core, moments(r.centre, r.spread), language)
+                rows.append((r.own, centre.tolist(), np.linalg.inv(spread).ravel().tolist()))
+            yield pd.DataFrame(rows, columns=["grp", "centre", "inverse"])
+
+    return _join_group(own, languages).mapInPandas(mix, "grp string, centre array<double>, inverse array<double>")
+
+
+def judge_quality(docs: DataFrame, false_rejections: float = FALSE_REJECTIONS) -> DataFrame:
     """doc_id, the counts, ``base_failed`` and ``kept`` for every row of ``docs``.
 
     A text fails the plain limits with fewer than 20 words or over 30 % of its words in
-    repeated runs. Others are compared with the texts of their language and source, or
-    with all texts if that group's core has fewer than ``fewest_rows``; they go when
-    only a share ``false_rejections`` of clean, normally spread texts would lie so far out. In a
+    repeated runs. Others are compared with the texts of their language and source, and the
+    fewer those are, the more with the whole language and all texts; they go when only a share ``false_rejections`` of clean, normally spread texts would lie so far out. In a
     group without signs or repeated lines, 6 % signs or 60 % repeated lines suffice alone. Null
     languages and sources are groups like any other. Repeated rows get equal verdicts.
     """
     spark = docs.sparkSession
     failed = (F.col("n_words") < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    name = F.concat_ws("\x01", F.coalesce("lang", F.lit("\x02")), F.coalesce("source", F.lit("\x02")))
-    counts = stored(spark, text_statistics(docs).withColumns({"base_failed": failed, "grp": name, "shard": F.pmod(F.xxhash64("doc_id", *_COUNTS), F.lit(SHARDS)).cast("int"), "x": F.array(*_vector())}).drop("lang", "source"), "statistics")
-    points = counts.where(~F.col("base_failed")).select("x", "shard", F.explode(F.array("grp", F.lit(EVERY_GROUP))).alias("grp"))
-    cores = robust_cores(points).withColumn("typical", F.greatest(F.col("typical") / chi_square(0.5, DIMENSIONS), F.lit(1.0)))
-    own = cores.where((F.col("core") >= fewest_rows) & (F.col("grp") != EVERY_GROUP))
-    every = cores.where(F.col("grp") == EVERY_GROUP).first()
-    judged = _join_group(counts, own, "left")
-    if every:
-        judged = judged.withColumns({c: F.coalesce(c, F.lit(every[c])) for c in ("centre", "inverse", "typical")})
-    inside = F.coalesce(_distance() / F.col("typical") <= chi_square(1 - false_rejections, DIMENSIONS), F.lit(True))
+    counts = stored(spark, text_statistics(docs).withColumns({"base_failed": failed, "grp": _group("lang", "source"), "language": _group("lang"), "shard": F.pmod(F.xxhash64("doc_id", *_COUNTS), F.lit(SHARDS)).cast("int"), "x": F.array(*_vector())}).drop("lang", "source"), "statistics")
+    points = counts.where(~F.col("base_failed")).select("x", "shard", F.explode(F.array("grp", "language", _group())).alias("grp"))
+    judged = _join_group(counts, blended_cores(stored(spark, robust_cores(points), "estimates")), "left")
+    inside = F.coalesce(_distance() <= chi_square(1 - false_rejections, DIMENSIONS), F.lit(True))
     return judged.select("doc_id", *_COUNTS, "base_failed", (~F.col("base_failed") & inside).alias("kept"))

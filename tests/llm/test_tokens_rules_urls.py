@@ -128,6 +128,18 @@ def test_one_moderate_outlying_statistic_is_enough(spark):
     assert {r["doc_id"] for r in got if not r["kept"]} == {i for i in range(600) if i % 40 in (1, 2)}
 
 
+def test_small_groups_are_judged_by_their_own_kind(spark):
+    """Made-up texts: a small source of a language with long words keeps them, and loses its littered text."""
+    rng = random.Random(4)
+    def text(least, most, end=""):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(least, most))) + end for _ in range(rng.randint(60, 200)))
+    rows = [(i, text(2, 7), "en", "s") for i in range(600)]
+    rows += [(i, text(12, 20), "fi", None) for i in range(600, 620)] + [(i, text(12, 20), None, "t") for i in range(620, 630)]
+    rows += [(630, text(12, 20, "##"), "fi", None), (631, text(2, 7, "##"), "en", "single")]
+    got = rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert {r["doc_id"] for r in got.where("not kept").collect()} == {630, 631}
+
+
 RULES = [urls.Rule("allow", "com"), urls.Rule("block", "example.com", "/en/"), urls.Rule("allow", "www.example.com", "/en/"), urls.Rule("block", "net", "/es/")]
 
 
