@@ -19,6 +19,11 @@ from ledgerline.llm.rules import judge_quality
 from ledgerline.llm.toxicity import fit_toxicity, score_toxicity
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number ``_row``, stored so that it never changes: ids may be null or repeated."""
+    return stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier scores below 0.5; it learns from all labels."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
@@ -28,7 +33,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the plain limits and are no outliers in their language and source."""
-    return docs.join(judge_quality(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(spark, docs)
+    failed = judge_quality(rows.withColumn("doc_id", F.col("_row"))).where("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(failed, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +47,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates: one with the smallest id, or without an id if none has one."""
+    rows = numbered(spark, docs)
+    classes = near_duplicates(rows.withColumn("doc_id", F.col("_row"))).select(F.col("doc_id").alias("_row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(classes, "_row").groupBy("class_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
