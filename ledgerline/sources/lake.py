@@ -31,6 +31,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isFile()
+
+
 def _complete_versions(spark: SparkSession, root: str) -> list[str]:
     fs, hroot = _fs(spark, root)
     if not fs.exists(hroot):
@@ -108,22 +113,21 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:
 BATCH_PREFIX = "batch-"
 
 
-def append_batch(df: DataFrame, root: str, batch_id: int) -> str:
-    """Add one micro-batch as its own folder under ``root``; a replayed batch id is skipped.
+def append_batch(df: DataFrame, root: str, tag: str) -> str:
+    """Add one micro-batch as its own folder under ``root`` and return its path.
 
-    Committed batches are never rewritten: the folder appears by one rename, and a batch
-    that already has its folder is not written again.
+    The batch always runs in full, since a stream only saves its state for partitions that
+    were computed. Of a batch that already has its folder the new copy is thrown away.
     """
     spark = df.sparkSession
-    final = f"{root}/{BATCH_PREFIX}{int(batch_id):010d}"
-    if path_exists(spark, final):
-        return final
+    final = f"{root}/{BATCH_PREFIX}{tag}"
     staging = f"{root}/{STAGING_PREFIX}{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(staging)
     fs, hstaging = _fs(spark, staging)
-    _, hfinal = _fs(spark, final)
-    if not fs.rename(hstaging, hfinal):
-        raise OSError(f"could not add batch {batch_id} under {root}")
+    if path_exists(spark, final):
+        fs.delete(hstaging, True)
+    elif not fs.rename(hstaging, _fs(spark, final)[1]):
+        raise OSError(f"could not add batch {tag} under {root}")
     return final
 
 

@@ -8,6 +8,7 @@ outputs are idempotent by batch id, so a batch replayed after a stop changes not
 
 from __future__ import annotations
 
+import re
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerline.operators import cleaning, sales, usage
 from ledgerline.schemas import RAW_SCHEMA, SILVER_SCHEMA
-from ledgerline.sources.lake import append_batch, latest_version, publish, publish_parts, read_batches, read_latest, read_parts
+from ledgerline.sources.lake import append_batch, is_file, latest_version, publish, publish_parts, read_batches, read_latest, read_parts
 
 MONTHLY_SCHEMA = "sale_month timestamp, invoices_count long, revenue double, items_sold double"
 QUESTION_SCHEMA = T.StructType(
@@ -36,8 +37,13 @@ QUESTION_SCHEMA = T.StructType(
 def file_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parquet", files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
     """Arriving files in ``folder``, or one file, as a stream with a declared schema.
 
-    A location that does not exist is an error; it never reads as an empty stream.
+    A location that does not exist is an error; it never reads as an empty stream. The
+    file source only opens folders and patterns, so one file is named by a pattern that
+    matches it alone.
     """
+    if is_file(spark, folder):
+        parent, _, name = folder.rpartition("/")
+        folder = f"{parent}/" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name[:-1]) + f"[{name[-1]}]"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", glob)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"')
@@ -105,6 +111,11 @@ def read_stream_monthly(spark: SparkSession, root: str) -> DataFrame:
     return read_parts(spark, f"{root}/monthly_sales", MONTHLY_SCHEMA)
 
 
+def _batch_tag(checkpoint: str, batch_id: int) -> str:
+    """Names a batch together with its checkpoint: another checkpoint counts its batches from 0 again."""
+    return f"batch{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
+
+
 def run_silver_upsert(
     spark: SparkSession, folder: str, root: str, checkpoint: str, salt: str,
     glob: str = "*.parquet", files_per_batch: int = 1, monthly: bool = True,
@@ -118,10 +129,8 @@ def run_silver_upsert(
     if not salt:
         raise ValueError("the silver stream needs a pseudonymisation salt")
 
-    progress = zlib.crc32(checkpoint.encode())  # another checkpoint counts its batches from 0 again
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(spark, root, cleaning.clean_batch(cleaning.bronze(batch), salt), f"batch{progress:08x}-{batch_id}", monthly)
+        upsert_batch(spark, root, cleaning.clean_batch(cleaning.bronze(batch), salt), _batch_tag(checkpoint, batch_id), monthly)
 
     stream = file_stream(spark, folder, RAW_SCHEMA, glob, files_per_batch)
     query = (
@@ -140,14 +149,16 @@ def run_question_activity(
 
     Seen question ids live in the stream's deduplication state, kept in the checkpoint
     across restarts. New questions are appended per batch and only the days a batch
-    touches are recounted.
+    touches are recounted. A batch that is repeated after a stop runs in full, so that the
+    state is saved, but its questions are stored once.
     """
     questions_root, activity_root = f"{root}/questions", f"{root}/question_activity"
     activity_schema = "day date, route string, questions long, sessions long, with_vector long"
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        append_batch(batch, questions_root, batch_id)
-        days = usage.question_days(batch).select("day").distinct()
+        tag = _batch_tag(checkpoint, batch_id)
+        new = spark.read.schema(QUESTION_SCHEMA).parquet(append_batch(batch, questions_root, tag))
+        days = usage.question_days(new).select("day").distinct()
         fresh = usage.question_activity(
             read_batches(spark, questions_root, QUESTION_SCHEMA)
             .withColumn("day", F.to_date("asked_at"))
@@ -156,7 +167,7 @@ def run_question_activity(
         )
         stored = _current(spark, activity_root, activity_schema)
         kept = stored.join(F.broadcast(days), "day", "left_anti")
-        publish(kept.unionByName(fresh.select(*kept.columns)), activity_root, tag=f"batch{batch_id}")
+        publish(kept.unionByName(fresh.select(*kept.columns)), activity_root, tag=tag)
 
     stream = file_stream(spark, folder, QUESTION_SCHEMA, glob, files_per_batch).dropDuplicates(["question_id"])
     query = (

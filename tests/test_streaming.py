@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cleaning, sales, usage
 from ledgerline.plans import sales as sales_plans
 from ledgerline.plans import streams
-from ledgerline.plans.tables import SAMPLE_SALT
+from ledgerline.plans.tables import SAMPLE_SALT, silver_of
 from ledgerline.schemas import BRONZE_SCHEMA, RAW_COLUMNS, SILVER_COLUMNS
 from ledgerline.sources.lake import find_version, publish, read_latest
 from ledgerline.streaming import jobs
@@ -114,6 +114,58 @@ def test_streams_read_a_table_of_several_files(spark, sf_small):
     assert _rows(streams.streaming_question_activity(spark, folder), cols) == _rows(streams.question_activity(spark, folder), cols)
 
 
+def test_streams_read_a_table_of_one_file(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="single-")
+    for name in ("retail_lines", "question_log"):
+        os.symlink(os.path.join(sf_small, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+        os.symlink(os.path.join(sf_small, f"{name}.parquet"), os.path.join(folder, f"old-{name}.parquet"))
+    assert streams.streaming_bronze_ingest(spark, folder).count() == spark.read.parquet(f"{folder}/retail_lines.parquet").count()
+    assert _rows(streams.streaming_silver_upsert(spark, folder), SILVER_COLUMNS) == _rows(silver_of(spark, folder), SILVER_COLUMNS)
+    cols = ["day", "route", "questions"]
+    assert _rows(streams.streaming_question_activity(spark, folder), cols) == _rows(streams.question_activity(spark, folder), cols)
+
+
+def _forget_last_commit(root):
+    """The state a job is in when it stops after writing a batch and before committing it."""
+    commits = os.path.join(root, "checkpoint", "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_streams_go_on_after_a_stop_between_output_and_commit(spark, sf_small):
+    log = spark.read.parquet(os.path.join(sf_small, "question_log.parquet"))
+    raw = spark.read.parquet(os.path.join(sf_small, "retail_lines.parquet"))
+    folder = tempfile.mkdtemp(prefix="stopped-")
+    jobs_by_table = {
+        "questions": (log, lambda landing, root: jobs.run_question_activity(spark, landing, root, f"{root}/checkpoint")),
+        "lines": (raw, lambda landing, root: jobs.run_silver_upsert(spark, landing, root, f"{root}/checkpoint", SAMPLE_SALT)),
+        "bronze": (raw, lambda landing, root: jobs.run_bronze_stream(spark, landing, f"{root}/bronze", f"{root}/checkpoint")),
+    }
+    for name, (table, run) in jobs_by_table.items():
+        landing, root = os.path.join(folder, name), os.path.join(folder, f"{name}-out")
+        table.repartition(2).write.parquet(landing)
+        run(landing, root)
+        _forget_last_commit(root)
+        table.limit(40).coalesce(1).write.mode("append").parquet(landing)
+        run(landing, root)
+    cols = ["day", "route", "questions", "sessions", "with_vector"]
+    assert _rows(read_latest(spark, f"{folder}/questions-out/question_activity"), cols) == _rows(usage.question_activity(log), cols)
+    assert _rows(jobs.read_stream_silver(spark, f"{folder}/lines-out"), SILVER_COLUMNS) == _rows(cleaning.silver(cleaning.bronze(raw), SAMPLE_SALT), SILVER_COLUMNS)
+    assert spark.read.schema(BRONZE_SCHEMA).parquet(f"{folder}/bronze-out/bronze").count() == raw.count() + 40
+
+
+def test_a_new_checkpoint_recounts_old_questions(spark, sf_small):
+    log = spark.read.parquet(os.path.join(sf_small, "question_log.parquet"))
+    landing, root = f"{tempfile.mkdtemp(prefix='again-')}/log", tempfile.mkdtemp(prefix="again-out-")
+    log.write.parquet(landing)
+    for name in ("a", "b"):
+        jobs.run_question_activity(spark, landing, root, f"{root}/checkpoint-{name}")
+    cols = ["day", "route", "questions", "sessions", "with_vector"]
+    assert _rows(read_latest(spark, f"{root}/question_activity"), cols) == _rows(usage.question_activity(log), cols)
+
+
 def test_a_missing_table_is_an_error(spark):
     with pytest.raises(AnalysisException):
         streams.streaming_bronze_ingest(spark, tempfile.mkdtemp(prefix="nothing-"))
