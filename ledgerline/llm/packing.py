@@ -90,7 +90,7 @@ _ODD = re.compile("[\u0130\xaa\xba\xb2\xb3\xb9\xbc-\xbe\x80-\x9f\u02b0-\U0010fff
 
 
 @functools.lru_cache(2)
-def _loaded(source: str) -> _Tokens:
+def word_tokens(source: str) -> _Tokens:
     """One vocabulary per worker process, kept from task to task."""
     return _Tokens(source)
 
@@ -106,7 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, keep_ids: bool
         source = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = _loaded(source.value), np.array([SEPARATOR], "<u4").tobytes()
+        tokens, end = word_tokens(source.value), np.array([SEPARATOR], "<u4").tobytes()
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 b = whole.slice(at, 500)

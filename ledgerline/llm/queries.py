@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.bpe import decode, encode, load_ranks
+from ledgerline.llm.codes import compress_vectors
 from ledgerline.llm.common import id_remainder, labelled_sample
 from ledgerline.llm.language import fit_languages, load_pieces, predict_language
 from ledgerline.llm.lines import drop_recurring_lines
+from ledgerline.llm.mixture import pack_mixture
 from ledgerline.llm.ngrams import near_duplicates
 from ledgerline.llm.packing import pack, token_pieces
+from ledgerline.llm.phrases import collocations
 from ledgerline.llm.quality import fit_quality, score_quality
 from ledgerline.llm.rules import judge_quality
 from ledgerline.llm.toxicity import Toxicity, fit_toxicity, score_toxicity
@@ -104,3 +107,18 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share four fifths of their five-word runs: links and classes."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def mixed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in training sequences that all hold the corpus's mixture of sources."""
+    return pack_mixture(_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json"), SEQUENCE_TOKENS)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as eight codes, with its squared error."""
+    return compress_vectors(_table(spark, folder, "embeddings"))
