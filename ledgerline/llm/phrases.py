@@ -4,7 +4,8 @@ Frequent phrases are found as Toivonen does it. A sample of the documents propos
 with a lowered limit. One pass over all documents then counts the proposed phrases and
 their negative border exactly: every phrase whose two next shorter parts were proposed. A
 frequent phrase that was not proposed may have longer ones behind it, so it joins the
-proposals and another pass counts what it newly admits, until no such phrase is left.
+proposals and an expansion pass counts what it newly admits. That pass also follows each phrase
+that it counts for the first time, frequent or not, so nothing is left open after it.
 
 Proposals travel to the tasks as a bitmap of fixed size. Two phrases may share a bit; then
 more is counted than needed, and no count is ever wrong.
@@ -28,7 +29,9 @@ LONGEST = 5
 SAMPLE = 16
 BITS = 1 << 26
 #: Words that a task holds before it passes their counts on.
-CHUNK = 1_000_000
+CHUNK = 500_000
+#: Counts in one Arrow batch.
+ROWS = 50_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = bytes(range(65, 91)) + b".,;:!?\x0b\x0c\r\t"
 _PLAIN = bytes.maketrans(_LETTERS, bytes(range(97, 123)) + b"\n" * 9 + b" ")
@@ -72,6 +75,7 @@ class _Chunk:
     def counts(self, bits: np.ndarray | None, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
         """Counts of the phrases that ``bits`` admits and ``before`` did not; no ``bits`` admit all.
 
+        With ``before``, phrases counted here for the first time admit longer ones too.
         A phrase is numbered by its first words' number and its last word, so equal numbers
         mean equal phrases.
         """
@@ -86,7 +90,7 @@ class _Chunk:
         names = np.array([name for _, name in self.langs], object)
 
         if before is None:
-            yield _counts(names, 0, [b""] * len(names), np.zeros(len(names), np.int64), np.ones(len(names), bool), np.diff(np.append(starts, len(words))))
+            yield from _counts(names, 0, [b""] * len(names), np.zeros(len(names), np.int64), np.ones(len(names), bool), np.diff(np.append(starts, len(words))))
         ids, own, at = words, hashes, np.arange(len(words))
         admitted, counted = np.ones((2, len(words)), bool)
         for size in range(1, LONGEST + 1):
@@ -111,17 +115,18 @@ class _Chunk:
             if len(new):
                 begin, end = (ends[first[new]] - length[first[new]]).tolist(), (ends[first[new] + size - 1] - 1).tolist()
                 lang = names[np.searchsorted(starts, first[new], "right") - 1]
-                yield _counts(lang, size, [joined[a:b] for a, b in zip(begin, end, strict=True)], bit[new], known[new], n[new])
+                yield from _counts(lang, size, [joined[a:b] for a, b in zip(begin, end, strict=True)], bit[new], known[new], n[new])
             admitted, now = np.zeros(len(words), bool), np.zeros(len(words), bool)
-            admitted[at] = known[inverse]
+            admitted[at] = (known if before is None else known | ~old)[inverse]
             if before is not None:
                 now[at] = (_has(before, bit) & old)[inverse]
             counted = now
 
 
-def _counts(lang: np.ndarray, words: int, phrases: list[bytes], bit: np.ndarray, known: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+def _counts(lang: np.ndarray, words: int, phrases: list[bytes], bit: np.ndarray, known: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
     columns = [pa.array(lang, pa.string()), pa.array(np.full(len(n), words, np.int32)), pa.array(phrases, pa.binary()), pa.array(bit.astype(np.int32)), pa.array(known), pa.array(n)]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "bit", "known", "n"])
+    whole = pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "bit", "known", "n"])
+    return (whole.slice(at, ROWS) for at in range(0, len(n), ROWS))
 
 
 def _has(bits: np.ndarray | None, bit: np.ndarray) -> np.ndarray:
@@ -149,7 +154,9 @@ def count_phrases(docs: DataFrame, bits: np.ndarray | None = None, before: np.nd
         if held.words:
             yield from held.counts(*sent.value)
 
-    return docs.mapInArrow(run, COUNTS).groupBy("lang", "words", "phrase", "bit", "known").agg(F.sum("n").alias("n"))
+    # The tasks have added up their own counts, so these go to their place without another partial sum.
+    keys = ["lang", "words", "phrase", "bit", "known"]
+    return docs.mapInArrow(run, COUNTS).repartition(*keys).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def bitmap(phrases: DataFrame) -> np.ndarray:
@@ -167,17 +174,15 @@ def frequent_phrases(docs: DataFrame, least: int, chunk: int = CHUNK) -> DataFra
 
     ``docs`` has lang and text; neither is null. The empty phrase counts all words.
     """
-    spark = docs.sparkSession
+    frequent = (F.col("n") >= least) | (F.col("words") == 0)
+    count = lambda *bits: stored(docs.sparkSession, count_phrases(docs, *bits, chunk=chunk).where(frequent), "phrases")
     sample = count_phrases(docs.sample(1 / SAMPLE, seed=1), chunk=chunk)
-    bits, before, found = bitmap(sample.where(F.col("n") >= max(2, least // (3 * SAMPLE)))), None, None
-    while True:
-        counts = count_phrases(docs, bits, before, chunk).where((F.col("n") >= least) | (F.col("words") == 0))
-        counts = stored(spark, counts, "phrases")
-        found = counts if found is None else found.unionByName(counts)
-        more = bitmap(counts.where(~F.col("known") & (F.col("words") < LONGEST)))
-        if not more.any():
-            return found.select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "n")
-        before, bits = bits, bits | more
+    bits = bitmap(sample.where(F.col("n") >= max(2, least // (3 * SAMPLE))))
+    found = count(bits)
+    missed = bitmap(found.where(~F.col("known") & (F.col("words") < LONGEST)))
+    if missed.any():
+        found = found.unionByName(count(bits | missed, bits))
+    return found.select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "n")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, cover: int = 100, chunk: int = CHUNK) -> DataFrame:

@@ -36,7 +36,7 @@ def _plain(rows, least, top, cover):
 
 @pytest.mark.parametrize(("least", "cover", "chunk"), [(3, 100, 50), (8, 60, 1_000_000)])
 def test_phrases_equal_counting_everything(spark, least, cover, chunk):
-    """Few documents are sampled, so most frequent phrases come from the later passes."""
+    """Few documents are sampled, so most frequent phrases come from the expansion pass."""
     rng = random.Random(4)
     words = ["The", "of", "New", "york", "é", " ", "x\x1c", "42", "state", "a-b", "Éa"]
     rows = []
