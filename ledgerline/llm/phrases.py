@@ -1,19 +1,19 @@
 """Phrases whose words stand together more often than their parts would by chance.
 
 Frequent phrases are found as Toivonen does it. A sample of the documents proposes phrases
-with a lowered limit. One pass over all documents then counts the proposed phrases and
-their negative border exactly: every phrase whose two next shorter parts were proposed. A
-frequent phrase that was not proposed may have longer ones behind it, so it joins the
-proposals and an expansion pass counts what it newly admits. That pass also follows each phrase
-that it counts for the first time, frequent or not, so nothing is left open after it.
-
-Proposals travel to the tasks as a bitmap of fixed size. Two phrases may share a bit; then
-more is counted than needed, and no count is ever wrong.
+with a lowered limit. A first pass over all documents counts the proposed phrases and their
+negative border: every phrase whose two next shorter parts were proposed. It counts hashes, of which
+several phrases may share one, so a count is never too low and rules out nearly all of the border.
+The second pass counts what is left exactly, as text. Frequent phrases that had not been
+proposed may have longer ones behind them; it follows these too, so nothing stays open.
+
+Sets of phrases travel to the tasks as bitmaps of fixed size. Phrases that share a bit are
+counted without need, and no result changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +30,9 @@ SAMPLE = 16
 BITS = 1 << 26
 #: Words that a task holds before it passes their counts on.
 CHUNK = 500_000
-#: Counts in one Arrow batch.
-ROWS = 50_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = bytes(range(65, 91)) + b".,;:!?\x0b\x0c\r\t"
 _PLAIN = bytes.maketrans(_LETTERS, bytes(range(97, 123)) + b"\n" * 9 + b" ")
-COUNTS = "lang string, words int, phrase binary, bit int, known boolean, n long"
 
 
 class _Book(dict):
@@ -72,100 +69,131 @@ class _Chunk:
                 self.words += map(book.__getitem__, own)
                 self.sizes.append(len(own))
 
-    def counts(self, bits: np.ndarray | None, before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-        """Counts of the phrases that ``bits`` admits and ``before`` did not; no ``bits`` admit all.
+    def hashed(self, proposed: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and counts of the phrases that ``proposed`` admits; without it, of all."""
+        found = [(hashes, n) for _, _, hashes, n, _ in self._grow(lambda hashes, _: _has(proposed, hashes))]
+        hashes, n = (np.concatenate(c) for c in zip(*found, strict=True))
+        return hashes, n
 
-        With ``before``, phrases counted here for the first time admit longer ones too.
-        A phrase is numbered by its first words' number and its last word, so equal numbers
-        mean equal phrases.
-        """
-        words = np.array(self.words, np.int64)
-        sizes = np.array(self.sizes)
-        room = np.repeat(sizes.cumsum(), sizes) - np.arange(len(words))
-        hashes = np.array(self.hashes, np.uint64)
-        length = np.fromiter(map(len, self.texts), np.int64, len(self.texts))[words] + 1
+    def exact(self, proposed: np.ndarray, heavy: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Counts of the phrases in ``heavy`` and of those that ``proposed`` had not admitted."""
+        length = np.fromiter(map(len, self.texts), np.int64, len(self.texts))[self.words] + 1
         ends = length.cumsum()
         joined = b" ".join(map(self.texts.__getitem__, self.words))
-        starts = [at for at, _ in self.langs]
-        names = np.array([name for _, name in self.langs], object)
-
-        if before is None:
-            yield from _counts(names, 0, [b""] * len(names), np.zeros(len(names), np.int64), np.ones(len(names), bool), np.diff(np.append(starts, len(words))))
-        ids, own, at = words, hashes, np.arange(len(words))
-        admitted, counted = np.ones((2, len(words)), bool)
+        starts, names = np.array([at for at, _ in self.langs]), np.array([name for _, name in self.langs], object)
+        yield _counts(names, 0, [b""] * len(names), np.diff(np.append(starts, len(self.words))))
+        stays = lambda hashes, admitted: _has(heavy, hashes) | ~admitted
+        for size, first, hashes, n, admitted in self._grow(stays, proposed):
+            new = np.flatnonzero(stays(hashes, admitted))
+            begin, end = (ends[first[new]] - length[first[new]]).tolist(), (ends[first[new] + size - 1] - 1).tolist()
+            lang = names[np.searchsorted(starts, first[new], "right") - 1]
+            yield _counts(lang, size, [joined[a:b] for a, b in zip(begin, end, strict=True)], n[new])
+
+    def _grow(self, stays: Callable, proposed: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """(words, first place, hash, count, admitted) of the distinct phrases whose two next shorter parts ``stays``.
+
+        ``admitted`` says whether both parts and theirs are in ``proposed``. A phrase is numbered by its
+        first words' number and its last word, so equal numbers mean equal phrases.
+        """
+        words, sizes = np.array(self.words, np.int64), np.array(self.sizes)
+        room = np.repeat(sizes.cumsum(), sizes) - np.arange(len(words))
+        singles = np.array(self.hashes, np.uint64)
+        inverse = ids = words
+        first = np.zeros(len(singles), np.int64)
+        first[words[::-1]] = np.arange(len(words))[::-1]
+        at, hashes, n, admitted = np.arange(len(words)), singles, np.bincount(words), np.ones(len(singles), bool)
         for size in range(1, LONGEST + 1):
-            if size == 1:
-                n, first = np.bincount(ids, minlength=len(own)), np.zeros(len(own), np.int64)
-                first[ids[::-1]] = at[::-1]
-                old, inverse = np.full(len(own), before is not None), ids
-            else:
-                fits = admitted[:-1] & admitted[1:] & (room[:-1] >= size)
-                at = np.flatnonzero(fits)
+            if size > 1:
+                at = np.flatnonzero(open_[:-1] & open_[1:] & (room[:-1] >= size))
                 if not len(at):
                     return
-                _, first, inverse, n = np.unique(ids[at] * len(hashes) + words[at + size - 1], return_index=True, return_inverse=True, return_counts=True)
+                _, first, inverse, n = np.unique(ids[at] * len(singles) + words[at + size - 1], return_index=True, return_inverse=True, return_counts=True)
                 first = at[first]
-                own = (own[ids[first]] ^ own[ids[first]] >> np.uint64(29)) * _MIX + hashes[words[first + size - 1]]
-                old = counted[first] & counted[first + 1] if before is not None else np.zeros(len(first), bool)
+                start = hashes[ids[first]]
+                hashes = (start ^ start >> np.uint64(29)) * _MIX + singles[words[first + size - 1]]
+                admitted = old[first] & old[first + 1]
                 ids = np.zeros(len(words), np.int64)
                 ids[at] = inverse
-            bit = ((own * _MIX) >> np.uint64(38)).astype(np.int64)
-            known = _has(bits, bit)
-            new = np.flatnonzero(~old)
-            if len(new):
-                begin, end = (ends[first[new]] - length[first[new]]).tolist(), (ends[first[new] + size - 1] - 1).tolist()
-                lang = names[np.searchsorted(starts, first[new], "right") - 1]
-                yield from _counts(lang, size, [joined[a:b] for a, b in zip(begin, end, strict=True)], bit[new], known[new], n[new])
-            admitted, now = np.zeros(len(words), bool), np.zeros(len(words), bool)
-            admitted[at] = (known if before is None else known | ~old)[inverse]
-            if before is not None:
-                now[at] = (_has(before, bit) & old)[inverse]
-            counted = now
+            yield size, first, hashes, n, admitted
+            open_, old = np.zeros((2, len(words)), bool)
+            open_[at] = stays(hashes, admitted)[inverse]
+            if proposed is not None:
+                old[at] = (_has(proposed, hashes) & admitted)[inverse]
 
 
-def _counts(lang: np.ndarray, words: int, phrases: list[bytes], bit: np.ndarray, known: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
-    columns = [pa.array(lang, pa.string()), pa.array(np.full(len(n), words, np.int32)), pa.array(phrases, pa.binary()), pa.array(bit.astype(np.int32)), pa.array(known), pa.array(n)]
-    whole = pa.RecordBatch.from_arrays(columns, ["lang", "words", "phrase", "bit", "known", "n"])
-    return (whole.slice(at, ROWS) for at in range(0, len(n), ROWS))
+def _counts(lang: np.ndarray, words: int, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(np.full(len(n), words, np.int32)), pa.array(phrases, pa.binary()), pa.array(n)], ["lang", "words", "phrase", "n"])
 
 
-def _has(bits: np.ndarray | None, bit: np.ndarray) -> np.ndarray:
-    return np.ones(len(bit), bool) if bits is None else (bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+def _low(hashes: np.ndarray) -> np.ndarray:
+    """The 32 bits of a hash that are counted; the others choose the slice that counts them."""
+    return (hashes * _MIX >> np.uint64(32)).astype(np.uint32)
 
 
-def count_phrases(docs: DataFrame, bits: np.ndarray | None = None, before: np.ndarray | None = None, chunk: int = CHUNK) -> DataFrame:
-    """(lang, words, phrase, bit, known, n): exact counts over ``docs`` (lang, text).
+def _has(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
+    if bits is None:
+        return np.ones(len(hashes), bool)
+    bit = _low(hashes) >> np.uint32(6)
+    return (bits[bit >> np.uint32(3)] >> (bit & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
 
-    With ``bits``, only phrases whose two next shorter parts it holds; those that ``before``
-    admits too are left out. ``known`` says whether the phrase itself is in ``bits``. The empty
-    phrase of 0 words counts all words of a language. A task passes its counts on after every
-    ``chunk`` words.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast((bits, before))
 
+def _by_chunk(docs: DataFrame, chunk: int, read: Callable[[_Chunk], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = _Chunk()
         for b in batches:
             for lang, text in zip(b.column("lang").to_pylist(), utf8(b.column("text")), strict=True):
                 held.add(lang, text)
                 if len(held.words) >= chunk:
-                    yield from held.counts(*sent.value)
+                    yield from read(held)
                     held = _Chunk()
         if held.words:
-            yield from held.counts(*sent.value)
+            yield from read(held)
+
+    return docs.mapInArrow(run, schema)
 
-    # The tasks have added up their own counts, so these go to their place without another partial sum.
-    keys = ["lang", "words", "phrase", "bit", "known"]
-    return docs.mapInArrow(run, COUNTS).repartition(*keys).groupBy(*keys).agg(F.sum("n").alias("n"))
 
+def heavy_phrases(docs: DataFrame, least: int, proposed: np.ndarray | None = None, chunk: int = CHUNK) -> np.ndarray:
+    """A bitmap that holds every phrase ``proposed`` admits and ``docs`` (lang, text) has ``least`` times or more.
 
-def bitmap(phrases: DataFrame) -> np.ndarray:
-    """The ``bit`` of every row in a bitmap of fixed size, put together from slices of 4 KiB."""
-    number = F.col("bit") + 1
-    slices = phrases.groupBy(F.bitmap_bucket_number(number).alias("slice")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+    A task adds up the hashes of ``chunk`` words at a time and deals them out as arrays, one for
+    each slice of the hashes; a slice is added up on its own.
+    """
+    spark = docs.sparkSession
+    slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sent = spark.sparkContext.broadcast(proposed)
+
+    def deal(held: _Chunk) -> Iterator[pa.RecordBatch]:
+        hashes, n = held.hashed(sent.value)
+        own = (hashes * _MIX & np.uint64(0xFFFFFFFF)) % np.uint64(slices)
+        order = np.argsort(own.astype(np.int32), kind="stable")
+        ends = pa.array(np.searchsorted(own[order], np.arange(slices + 1)).astype(np.int32))
+        arrays = [pa.ListArray.from_arrays(ends, pa.array(c[order].astype(np.int32))) for c in (_low(hashes).view(np.int32), np.minimum(n, 1 << 30))]
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(slices, dtype=np.int32)), *arrays], ["slice", "keys", "n"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = [], None
+        for b in batches:
+            for i, own in enumerate(b.column("slice").to_pylist()):
+                if own != last and held:
+                    yield total(held)
+                    held = []
+                held.append((b.column("keys")[i].values.to_numpy().copy(), b.column("n")[i].values.to_numpy().copy()))
+                last = own
+        if held:
+            yield total(held)
+
+    def total(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        keys, n = (np.concatenate(c) for c in zip(*held, strict=True))
+        distinct, inverse = np.unique(keys.view(np.uint32), return_inverse=True)
+        heavy = distinct[np.bincount(inverse, n, len(distinct)) >= least]
+        return pa.RecordBatch.from_arrays([pa.array(np.unique(heavy >> np.uint32(6)).astype(np.int64) + 1)], ["bit"])
+
+    dealt = _by_chunk(docs, chunk, deal, "slice int, keys array<int>, n array<int>")
+    found = dealt.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, "bit long")
+    parts = found.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     bits = np.zeros(BITS // 8, np.uint8)
-    for row in slices.collect():
-        bits[(row["slice"] - 1) * 4096:][:4096] = np.frombuffer(row["bits"], np.uint8)
+    for row in parts.collect():
+        bits[(row["part"] - 1) * 4096:][:4096] = np.frombuffer(row["bits"], np.uint8)
     return bits
 
 
@@ -174,15 +202,12 @@ def frequent_phrases(docs: DataFrame, least: int, chunk: int = CHUNK) -> DataFra
 
     ``docs`` has lang and text; neither is null. The empty phrase counts all words.
     """
-    frequent = (F.col("n") >= least) | (F.col("words") == 0)
-    count = lambda *bits: stored(docs.sparkSession, count_phrases(docs, *bits, chunk=chunk).where(frequent), "phrases")
-    sample = count_phrases(docs.sample(1 / SAMPLE, seed=1), chunk=chunk)
-    bits = bitmap(sample.where(F.col("n") >= max(2, least // (3 * SAMPLE))))
-    found = count(bits)
-    missed = bitmap(found.where(~F.col("known") & (F.col("words") < LONGEST)))
-    if missed.any():
-        found = found.unionByName(count(bits | missed, bits))
-    return found.select("lang", "words", F.col("phrase").cast("string").alias("phrase"), "n")
+    proposed = heavy_phrases(docs.sample(1 / SAMPLE, seed=1), max(2, least // (3 * SAMPLE)), chunk=chunk)
+    heavy = heavy_phrases(docs, least, proposed, chunk)
+    sent = docs.sparkSession.sparkContext.broadcast((proposed, heavy))
+    counts = _by_chunk(docs, chunk, lambda held: held.exact(*sent.value), "lang string, words int, phrase binary, n long")
+    totals = counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
+    return stored(docs.sparkSession, totals, "phrases").withColumn("phrase", F.col("phrase").cast("string"))
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, cover: int = 100, chunk: int = CHUNK) -> DataFrame:
