@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
@@ -69,25 +70,28 @@ class _Chunk:
                 self.words += map(book.__getitem__, own)
                 self.sizes.append(len(own))
 
-    def hashed(self, proposed: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes and counts of the phrases that ``proposed`` admits; without it, of all."""
+    def hashed(self, proposed: np.ndarray | None) -> tuple[np.ndarray, list[pa.Array]]:
+        """Hashes, keys and counts of the phrases that ``proposed`` admits; without it, of all."""
         found = [(hashes, n) for _, _, hashes, n, _ in self._grow(lambda hashes, _: _has(proposed, hashes))]
         hashes, n = (np.concatenate(c) for c in zip(*found, strict=True))
-        return hashes, n
+        return hashes, [pa.array(_low(hashes).view(np.int32)), pa.array(n.astype(np.int32))]
 
-    def exact(self, proposed: np.ndarray, heavy: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Counts of the phrases in ``heavy`` and of those that ``proposed`` had not admitted."""
+    def exact(self, proposed: np.ndarray, heavy: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+        """Hashes, languages, texts and counts of the phrases in ``heavy`` and of those that ``proposed`` had not admitted."""
         length = np.fromiter(map(len, self.texts), np.int64, len(self.texts))[self.words] + 1
         ends = length.cumsum()
         joined = b" ".join(map(self.texts.__getitem__, self.words))
         starts, names = np.array([at for at, _ in self.langs]), np.array([name for _, name in self.langs], object)
-        yield _counts(names, 0, [b""] * len(names), np.diff(np.append(starts, len(self.words))))
         stays = lambda hashes, admitted: _has(heavy, hashes) | ~admitted
+        found = [(np.zeros(len(names), np.uint64), names, np.diff(np.append(starts, len(self.words))))]
+        texts = [b""] * len(names)
         for size, first, hashes, n, admitted in self._grow(stays, proposed):
             new = np.flatnonzero(stays(hashes, admitted))
-            begin, end = (ends[first[new]] - length[first[new]]).tolist(), (ends[first[new] + size - 1] - 1).tolist()
-            lang = names[np.searchsorted(starts, first[new], "right") - 1]
-            yield _counts(lang, size, [joined[a:b] for a, b in zip(begin, end, strict=True)], n[new])
+            first = first[new]
+            texts += [joined[a:b] for a, b in zip((ends[first] - length[first]).tolist(), (ends[first + size - 1] - 1).tolist(), strict=True)]
+            found.append((hashes[new], names[np.searchsorted(starts, first, "right") - 1], n[new]))
+        hashes, lang, n = (np.concatenate(c) for c in zip(*found, strict=True))
+        return hashes, [pa.array(lang, pa.string()), pa.array(texts, pa.binary()), pa.array(n)]
 
     def _grow(self, stays: Callable, proposed: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """(words, first place, hash, count, admitted) of the distinct phrases whose two next shorter parts ``stays``.
@@ -121,10 +125,6 @@ class _Chunk:
                 old[at] = (_has(proposed, hashes) & admitted)[inverse]
 
 
-def _counts(lang: np.ndarray, words: int, phrases: list[bytes], n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(np.full(len(n), words, np.int32)), pa.array(phrases, pa.binary()), pa.array(n)], ["lang", "words", "phrase", "n"])
-
-
 def _low(hashes: np.ndarray) -> np.ndarray:
     """The 32 bits of a hash that are counted; the others choose the slice that counts them."""
     return (hashes * _MIX >> np.uint64(32)).astype(np.uint32)
@@ -137,59 +137,64 @@ def _has(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     return (bits[bit >> np.uint32(3)] >> (bit & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _by_chunk(docs: DataFrame, chunk: int, read: Callable[[_Chunk], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_up(docs: DataFrame, chunk: int, count: Callable, columns: dict[str, str], total: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``total`` over all counts of ``docs``, taken slice by slice of the phrases' hashes.
+
+    A task counts ``chunk`` words at a time and deals the counts out as arrays, one row for
+    each slice, so no phrase costs a row of its own before the counts are added up.
+    """
+    slices = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbers = pa.array(np.arange(slices, dtype=np.int32))
+
+    def deal(held: _Chunk) -> pa.RecordBatch:
+        hashes, values = count(held)
+        own = (hashes * _MIX & np.uint64(0xFFFFFFFF)) % np.uint64(slices)
+        order = np.argsort(own.astype(np.int32), kind="stable")
+        ends = pa.array(np.searchsorted(own[order], np.arange(slices + 1)).astype(np.int32))
+        return pa.RecordBatch.from_arrays([numbers, *(pa.ListArray.from_arrays(ends, v.take(pa.array(order))) for v in values)], ["slice", *columns])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = _Chunk()
         for b in batches:
             for lang, text in zip(b.column("lang").to_pylist(), utf8(b.column("text")), strict=True):
                 held.add(lang, text)
                 if len(held.words) >= chunk:
-                    yield from read(held)
+                    yield deal(held)
                     held = _Chunk()
         if held.words:
-            yield from read(held)
-
-    return docs.mapInArrow(run, schema)
-
-
-def heavy_phrases(docs: DataFrame, least: int, proposed: np.ndarray | None = None, chunk: int = CHUNK) -> np.ndarray:
-    """A bitmap that holds every phrase ``proposed`` admits and ``docs`` (lang, text) has ``least`` times or more.
-
-    A task adds up the hashes of ``chunk`` words at a time and deals them out as arrays, one for
-    each slice of the hashes; a slice is added up on its own.
-    """
-    spark = docs.sparkSession
-    slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sent = spark.sparkContext.broadcast(proposed)
-
-    def deal(held: _Chunk) -> Iterator[pa.RecordBatch]:
-        hashes, n = held.hashed(sent.value)
-        own = (hashes * _MIX & np.uint64(0xFFFFFFFF)) % np.uint64(slices)
-        order = np.argsort(own.astype(np.int32), kind="stable")
-        ends = pa.array(np.searchsorted(own[order], np.arange(slices + 1)).astype(np.int32))
-        arrays = [pa.ListArray.from_arrays(ends, pa.array(c[order].astype(np.int32))) for c in (_low(hashes).view(np.int32), np.minimum(n, 1 << 30))]
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(slices, dtype=np.int32)), *arrays], ["slice", "keys", "n"])
+            yield deal(held)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, last = [], None
+        held: list[pa.Table] = []
+        last = None
         for b in batches:
-            for i, own in enumerate(b.column("slice").to_pylist()):
-                if own != last and held:
-                    yield total(held)
+            own = b.column("slice").to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(own)) + 1).tolist(), len(own)]
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                if end > start and own[start] != last and held:
+                    yield from total(pa.concat_tables(held)).to_batches()
                     held = []
-                held.append((b.column("keys")[i].values.to_numpy().copy(), b.column("n")[i].values.to_numpy().copy()))
-                last = own
+                if end > start:
+                    part = b.slice(start, end - start)
+                    held.append(pa.table({name: part.column(name).flatten() for name in columns}))
+                    last = own[start]
         if held:
-            yield total(held)
+            yield from total(pa.concat_tables(held)).to_batches()
 
-    def total(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        keys, n = (np.concatenate(c) for c in zip(*held, strict=True))
-        distinct, inverse = np.unique(keys.view(np.uint32), return_inverse=True)
-        heavy = distinct[np.bincount(inverse, n, len(distinct)) >= least]
-        return pa.RecordBatch.from_arrays([pa.array(np.unique(heavy >> np.uint32(6)).astype(np.int64) + 1)], ["bit"])
+    dealt = docs.mapInArrow(read, "slice int, " + ", ".join(f"{name} array<{kind}>" for name, kind in columns.items()))
+    return dealt.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, schema)
 
-    dealt = _by_chunk(docs, chunk, deal, "slice int, keys array<int>, n array<int>")
-    found = dealt.repartition("slice").sortWithinPartitions("slice").mapInArrow(add, "bit long")
+
+def heavy_phrases(docs: DataFrame, least: int, proposed: np.ndarray | None = None, chunk: int = CHUNK) -> np.ndarray:
+    """A bitmap that holds every phrase ``proposed`` admits and ``docs`` (lang, text) has ``least`` times or more."""
+    sent = docs.sparkSession.sparkContext.broadcast(proposed)
+
+    def total(counts: pa.Table) -> pa.Table:
+        distinct, inverse = np.unique(counts.column("key").to_numpy().view(np.uint32), return_inverse=True)
+        heavy = distinct[np.bincount(inverse, counts.column("n").to_numpy(), len(distinct)) >= least]
+        return pa.table({"bit": np.unique(heavy >> np.uint32(6)).astype(np.int64) + 1})
+
+    found = _add_up(docs, chunk, lambda held: held.hashed(sent.value), {"key": "int", "n": "int"}, total, "bit long")
     parts = found.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     bits = np.zeros(BITS // 8, np.uint8)
     for row in parts.collect():
@@ -200,14 +205,19 @@ def heavy_phrases(docs: DataFrame, least: int, proposed: np.ndarray | None = Non
 def frequent_phrases(docs: DataFrame, least: int, chunk: int = CHUNK) -> DataFrame:
     """(lang, words, phrase, n) of all phrases of up to five words that occur ``least`` times or more.
 
-    ``docs`` has lang and text; neither is null. The empty phrase counts all words.
+    ``docs`` has lang and text; neither is null. The empty phrase of 0 words counts all words.
     """
     proposed = heavy_phrases(docs.sample(1 / SAMPLE, seed=1), max(2, least // (3 * SAMPLE)), chunk=chunk)
-    heavy = heavy_phrases(docs, least, proposed, chunk)
-    sent = docs.sparkSession.sparkContext.broadcast((proposed, heavy))
-    counts = _by_chunk(docs, chunk, lambda held: held.exact(*sent.value), "lang string, words int, phrase binary, n long")
-    totals = counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
-    return stored(docs.sparkSession, totals, "phrases").withColumn("phrase", F.col("phrase").cast("string"))
+    sent = docs.sparkSession.sparkContext.broadcast((proposed, heavy_phrases(docs, least, proposed, chunk)))
+
+    def total(counts: pa.Table) -> pa.Table:
+        sums = counts.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
+        return sums.filter((pc.field("n") >= least) | (pc.field("phrase") == b""))
+
+    found = _add_up(docs, chunk, lambda held: held.exact(*sent.value), {"lang": "string", "phrase": "binary", "n": "long"}, total, "lang string, phrase binary, n long")
+    text = F.col("phrase").cast("string")
+    words = F.when(text == "", 0).otherwise(F.size(F.split(text, " ")))
+    return stored(docs.sparkSession, found.select("lang", words.alias("words"), text.alias("phrase"), "n"), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, cover: int = 100, chunk: int = CHUNK) -> DataFrame:
