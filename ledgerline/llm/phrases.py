@@ -31,6 +31,8 @@ SAMPLE = 16
 BITS = 1 << 26
 #: Words that a task holds before it passes their counts on.
 CHUNK = 500_000
+#: Added-up phrases that a task holds.
+HELD = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LETTERS = bytes(range(65, 91)) + b".,;:!?\x0b\x0c\r\t"
 _PLAIN = bytes.maketrans(_LETTERS, bytes(range(97, 123)) + b"\n" * 9 + b" ")
@@ -70,13 +72,13 @@ class _Chunk:
                 self.words += map(book.__getitem__, own)
                 self.sizes.append(len(own))
 
-    def hashed(self, proposed: np.ndarray | None) -> tuple[np.ndarray, list[pa.Array]]:
+    def hashed(self, proposed: np.ndarray | None) -> pa.Table:
         """Hashes, keys and counts of the phrases that ``proposed`` admits; without it, of all."""
         found = [(hashes, n) for _, _, hashes, n, _ in self._grow(lambda hashes, _: _has(proposed, hashes))]
         hashes, n = (np.concatenate(c) for c in zip(*found, strict=True))
-        return hashes, [pa.array(_low(hashes).view(np.int32)), pa.array(n.astype(np.int32))]
+        return pa.table({"hash": hashes, "key": _low(hashes).view(np.int32), "n": n.astype(np.int32)})
 
-    def exact(self, proposed: np.ndarray, heavy: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    def exact(self, proposed: np.ndarray, heavy: np.ndarray) -> pa.Table:
         """Hashes, languages, texts and counts of the phrases in ``heavy`` and of those that ``proposed`` had not admitted."""
         length = np.fromiter(map(len, self.texts), np.int64, len(self.texts))[self.words] + 1
         ends = length.cumsum()
@@ -91,7 +93,7 @@ class _Chunk:
             texts += [joined[a:b] for a, b in zip((ends[first] - length[first]).tolist(), (ends[first + size - 1] - 1).tolist(), strict=True)]
             found.append((hashes[new], names[np.searchsorted(starts, first, "right") - 1], n[new]))
         hashes, lang, n = (np.concatenate(c) for c in zip(*found, strict=True))
-        return hashes, [pa.array(lang, pa.string()), pa.array(texts, pa.binary()), pa.array(n)]
+        return pa.table({"hash": hashes, "lang": pa.array(lang, pa.string()), "phrase": pa.array(texts, pa.binary()), "n": n})
 
     def _grow(self, stays: Callable, proposed: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """(words, first place, hash, count, admitted) of the distinct phrases whose two next shorter parts ``stays``.
@@ -137,32 +139,47 @@ def _has(bits: np.ndarray | None, hashes: np.ndarray) -> np.ndarray:
     return (bits[bit >> np.uint32(3)] >> (bit & np.uint32(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _add_up(docs: DataFrame, chunk: int, count: Callable, columns: dict[str, str], total: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def _add_up(docs: DataFrame, chunk: int, count: Callable, columns: dict[str, str], total: Callable[[pa.Table], pa.Table], schema: str, keys: list[str] | None = None) -> DataFrame:
     """``total`` over all counts of ``docs``, taken slice by slice of the phrases' hashes.
 
     A task counts ``chunk`` words at a time and deals the counts out as arrays, one row for
-    each slice, so no phrase costs a row of its own before the counts are added up.
+    each slice, so no phrase costs a row of its own before the counts are added up. With ``keys`` it
+    first adds up the counts of all its chunks that agree in them, as far as ``HELD`` rows hold them.
     """
     slices = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbers = pa.array(np.arange(slices, dtype=np.int32))
 
-    def deal(held: _Chunk) -> pa.RecordBatch:
-        hashes, values = count(held)
-        own = (hashes * _MIX & np.uint64(0xFFFFFFFF)) % np.uint64(slices)
+    def deal(counts: pa.Table) -> pa.RecordBatch:
+        own = (counts.column("hash").to_numpy() * _MIX & np.uint64(0xFFFFFFFF)) % np.uint64(slices)
         order = np.argsort(own.astype(np.int32), kind="stable")
         ends = pa.array(np.searchsorted(own[order], np.arange(slices + 1)).astype(np.int32))
-        return pa.RecordBatch.from_arrays([numbers, *(pa.ListArray.from_arrays(ends, v.take(pa.array(order))) for v in values)], ["slice", *columns])
+        values = counts.select(list(columns)).take(pa.array(order)).combine_chunks()
+        return pa.RecordBatch.from_arrays([numbers, *(pa.ListArray.from_arrays(ends, pa.concat_arrays(v.chunks)) for v in values.columns)], ["slice", *columns])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held = _Chunk()
         for b in batches:
             for lang, text in zip(b.column("lang").to_pylist(), utf8(b.column("text")), strict=True):
                 held.add(lang, text)
                 if len(held.words) >= chunk:
-                    yield deal(held)
+                    yield count(held)
                     held = _Chunk()
         if held.words:
-            yield deal(held)
+            yield count(held)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: pa.Table | None = None
+        for counts in chunks(batches):
+            if not keys:
+                yield deal(counts)
+                continue
+            both = pa.concat_tables([sums, counts]) if sums else counts
+            sums = both.group_by(keys).aggregate([("n", "sum")]).rename_columns([*keys, "n"])
+            if sums.num_rows > HELD:
+                yield deal(sums)
+                sums = None
+        if sums:
+            yield deal(sums)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
@@ -214,7 +231,7 @@ def frequent_phrases(docs: DataFrame, least: int, chunk: int = CHUNK) -> DataFra
         sums = counts.group_by(["lang", "phrase"]).aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "n"])
         return sums.filter((pc.field("n") >= least) | (pc.field("phrase") == b""))
 
-    found = _add_up(docs, chunk, lambda held: held.exact(*sent.value), {"lang": "string", "phrase": "binary", "n": "long"}, total, "lang string, phrase binary, n long")
+    found = _add_up(docs, chunk, lambda held: held.exact(*sent.value), {"lang": "string", "phrase": "binary", "n": "long"}, total, "lang string, phrase binary, n long", ["hash", "lang", "phrase"])
     text = F.col("phrase").cast("string")
     words = F.when(text == "", 0).otherwise(F.size(F.split(text, " ")))
     return stored(docs.sparkSession, found.select("lang", words.alias("words"), text.alias("phrase"), "n"), "phrases")
