@@ -98,6 +98,27 @@ def test_recurring_lines_go_from_later_documents(spark):
     assert got == {0: (texts[0], 0), 1: ("one two three four five six\nend", 1), 2: ("", 1), 3: (texts[3], 0), 4: (texts[4], 0), 5: (None, 0), 6: (texts[6], 0)}
 
 
+def test_rows_with_one_id_are_documents_of_their_own(spark):
+    """Made-up rows: an id used twice, a row loaded twice, and null ids."""
+    a, b, c = "the first line of one text", "another line that no text repeats", "a third one stands here alone"
+    rows = [(1, a), (2, f"{a}\n{b}"), (2, f"{c}\n{a}"), (2, f"{c}\n{a}"), (None, f"{b}\nnothing like it anywhere else here"), (None, None)]
+    got = lines.drop_recurring_lines(spark.createDataFrame([(*r, 7, 8) for r in rows], "doc_id long, text string, line_nos int, split int"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [(1, a, 7, 8, 0), (2, b, 7, 8, 1), (2, c, 7, 8, 1), (2, c, 7, 8, 1), (None, "nothing like it anywhere else here", 7, 8, 1), (None, None, 7, 8, 0)], key=str)
+
+
+def test_a_large_leaf_is_parsed_in_slices(spark, monkeypatch):
+    """A made-up log: the same message with many names, and many lines that share only its start."""
+    monkeypatch.setattr(lines, "SLICE", 50)
+    rng = random.Random(2)
+    name = lambda: "".join(rng.choice("abcdefghij") for _ in range(8))
+    log = [f"job worker started for user {name()} on the main queue of this host" for _ in range(400)]
+    other = ["job worker started " + " ".join(name() for _ in range(10)) for _ in range(400)]
+    docs = spark.createDataFrame([(i, "\n".join(pair)) for i, pair in enumerate(zip(log, other, strict=True))], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in lines.drop_recurring_lines(docs).collect()}
+    assert got == {i: f"{log[0]}\n{line}" if i == 0 else line for i, line in enumerate(other)}
+
+
 def test_odd_texts_keep_their_rows(odd_docs, no_docs):
     got = lines.drop_recurring_lines(odd_docs)
     assert got.columns == [c for c in odd_docs.columns if c != "dropped_lines"] + ["dropped_lines"] and got.count() == odd_docs.count()
