@@ -6,6 +6,7 @@ import os
 import random
 
 import corpus_pipeline
+from pyspark.sql import functions as F
 
 
 def test_stages_keep_the_columns_and_their_decisions_last(spark, sf_small):
@@ -33,3 +34,19 @@ def test_rows_with_repeated_or_missing_ids_are_judged_one_by_one(spark):
     assert order((r["doc_id"], r["text"]) for r in good.collect()) == order(rows[2:])
     single = corpus_pipeline.drop_near_duplicates(spark, good, "")
     assert order((r["doc_id"], r["text"]) for r in single.collect()) == order([(1, a), (2, b), (None, c), (9, d)])
+
+
+def test_odd_documents_pass_every_stage(spark, odd_docs, no_docs, sf_small):
+    """Null, empty and very long texts, and columns named like those that stages work with."""
+    def clash(docs):
+        for name in ("_row", "row", "number", "kept", "class_id", "score"):
+            docs = docs.withColumn(name, F.lit(name))
+        return docs
+
+    for docs in (clash(odd_docs), clash(no_docs)):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            out = stage(spark, docs, sf_small)
+            assert out.columns == docs.columns
+            rows = out.collect()
+            assert all((r["_row"], r["row"], r["toxicity"], r["dropped_lines"]) == ("_row", "row", "y", "x") for r in rows)
+        assert corpus_pipeline.pack_sequences(spark, docs, sf_small).count() >= docs.count()
