@@ -174,26 +174,6 @@ def passes_filters() -> Column:
     return out
 
 
-def drop_cancellations(df: DataFrame, prefix: str = CANCELLATION_PREFIX) -> DataFrame:
-    """Drop invoices starting with ``prefix`` (case-sensitive); a null invoice goes too."""
-    return df.filter(~F.col("invoice_no").startswith(prefix))
-
-
-def require_not_null(df: DataFrame, cols: list[str] = REQUIRED_COLUMNS) -> DataFrame:
-    """Keep rows where every column of ``cols`` is present (the description may be missing)."""
-    return df.dropna(how="any", subset=cols)
-
-
-def filter_valid_ranges(df: DataFrame) -> DataFrame:
-    """Keep positive quantities and non-negative prices (free items stay)."""
-    return df.filter((F.col("quantity") > 0) & (F.col("unit_price") >= 0))
-
-
-def exclude_values(df: DataFrame, col: str = "country", values=TEST_COUNTRIES) -> DataFrame:
-    """Drop rows whose trimmed, lower-cased ``col`` is one of ``values``."""
-    return df.filter(~_never_null(F.lower(F.trim(F.col(col))).isin(*values)))
-
-
 def filtered_lines(parsed: DataFrame) -> DataFrame:
     """Parsed lines that pass every silver filter, before dedup."""
     return parsed.filter(passes_filters())

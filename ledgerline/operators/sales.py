@@ -167,6 +167,21 @@ def rolling_revenue_by_country(sales: DataFrame, periods: int = 3) -> DataFrame:
     )
 
 
+def sales_subtotals(sales: DataFrame) -> DataFrame:
+    """Lines, units, revenue, invoices and customers for every selection of country, month and product.
+
+    A dimension that a row covers as a whole is null; three nulls are the grand total. Lines are
+    first reduced to one row per invoice, customer and cell, since distinct counts don't add up.
+    """
+    cells = ["country", "sale_month", "stock_code"]
+    reduced = sales.groupBy(*cells, "invoice_no", "customer_id_hash").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"), sum_pence(F.col("revenue")).alias("pence"))
+    return reduced.cube(*cells).agg(
+        F.sum("lines").alias("lines"), F.sum("units").alias("units"), pounds(F.sum("pence")).alias("revenue"),
+        F.count_distinct("invoice_no").alias("invoices"), F.count_distinct("customer_id_hash").alias("customers"),
+    )
+
+
 def revenue_by_country(sales: DataFrame) -> DataFrame:
     """Per country: revenue, lines and distinct customers, highest revenue first."""
     return (

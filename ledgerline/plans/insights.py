@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import approx, insights, sales
+from ledgerline.operators import approx, insights, phases, sales
 from ledgerline.plans.tables import SALES_CLEAN_CTE, bronze_of, silver_of
+from ledgerline.session import new_work_dir
+from ledgerline.sources.lake import publish
 
 
 def country_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +26,16 @@ def phase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.phase_summary(sales.monthly_sales(silver_of(spark, data_dir)))
 
 
+def revenue_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return phases.revenue_phases(silver_of(spark, data_dir))
+
+
+def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save one summary per day, then answer every period from the saved summaries."""
+    saved = publish(approx.daily_activity(silver_of(spark, data_dir)), new_work_dir(spark, "daily-activity"))
+    return approx.rolling_activity(spark.read.parquet(saved))
+
+
 def extreme_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.extreme_months(sales.monthly_sales(silver_of(spark, data_dir)))
 

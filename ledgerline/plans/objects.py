@@ -17,7 +17,7 @@ from ledgerline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from ledgerline.session import new_work_dir, session_salt
 from ledgerline.sources.exports import export_lines, parse_exports
 from ledgerline.sources.files import read_table
-from ledgerline.sources.lake import publish, read_latest
+from ledgerline.sources.lake import latest_version, publish, read_latest
 
 _log = logging.getLogger(__name__)
 
@@ -60,8 +60,9 @@ def publish_objects(sales: DataFrame, root: str) -> DataFrame:
 
 
 def erase(spark: SparkSession, root: str, requests: DataFrame, salt: str) -> DataFrame:
-    """Remove every line of the requested customers from bronze, silver and gold.
+    """Remove every line of the requested customers from bronze, the quarantined rejects, silver and gold.
 
+    A run that was stopped can be repeated; lines already gone count 0 then.
     Returns each request with what its customer had before; the report holds no customer
     id. The new versions no longer hold these customers. Older versions still do until
     the deployment's retention removes them, which must follow an erasure.
@@ -75,7 +76,12 @@ def erase(spark: SparkSession, root: str, requests: DataFrame, salt: str) -> Dat
     found = wanted.join(in_bronze, "id", "left").join(in_silver, "customer_id_hash", "left")
     report = requests.select("request_id", F.col("customer_id").alias("id")).join(found, "id", "left")
     report.select("request_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("bronze_lines", "silver_lines", "revenue"))).write.parquet(work)
-    publish(numbered.join(wanted, "id", "left_anti").select(*bronze.columns), f"{root}/bronze")
+    raw = {"bronze": bronze}
+    if latest_version(spark, f"{root}/silver_rejects"):
+        raw["silver_rejects"] = read_latest(spark, f"{root}/silver_rejects")
+    for name, table in raw.items():
+        number = whole_number(F.col("CustomerID"))
+        publish(table.withColumn("id", number).join(wanted, "id", "left_anti").select(*table.columns), f"{root}/{name}")
     publish(silver.join(wanted, "customer_id_hash", "left_anti").select(*silver.columns), f"{root}/silver")
     medallion.publish_gold(spark, root)
     return spark.read.parquet(work)

@@ -8,6 +8,7 @@ appended only after both succeed, so a run that fails in between is retried next
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,10 @@ HISTORY_SCHEMA = T.StructType(
 INDEX_COLUMNS = ["chunk_id", "source", "chunk_pos", "section", "content", "embedding", "created_at"]
 
 
+INDEX_SCHEMA = "chunk_id string, source string, chunk_pos int, section string, content string, embedding array<float>, created_at timestamp"
+_log = logging.getLogger(__name__)
+
+
 class EmptyIndexError(ValueError):
     """Raised when a corpus yields no chunks; the previous index stays current."""
 
@@ -105,6 +110,35 @@ def build_index(files: DataFrame, index_root: str, encoder=None, dim: int = EMBE
     return index_overwrite(stamped, index_root, dim)
 
 
+def update_index(files: DataFrame, index_root: str, encoder=None, dim: int = EMBEDDING_DIM, at=None) -> DataFrame:
+    """Bring the index at ``index_root`` up to date with the folder's ``files (path, text)``.
+
+    Only sections that are new or whose content changed are embedded; the others keep their
+    stored vector. Returns every section of either side with its ``action``: added, removed,
+    changed or unchanged. The comparison is stored first, so a stopped run can be repeated and
+    the new index appears at once. A folder without sections leaves the old index in place and
+    logs a warning.
+    """
+    spark, work = files.sparkSession, new_work_dir(files.sparkSession, "index-update")
+    stored = latest_version(spark, index_root)
+    old = spark.read.parquet(stored) if stored else spark.createDataFrame([], INDEX_SCHEMA)
+    new = retrieval.chunk_ids(retrieval.chunk_markdown(retrieval.markdown_docs(files)))
+    before = old.select("chunk_id", *(F.col(c).alias(f"old_{c}") for c in ("source", "section", "content")))
+    same = F.col("content") == F.col("old_content")
+    action = F.when(F.col("content").isNull(), "removed").when(F.col("old_content").isNull(), "added").when(same, "unchanged").otherwise("changed")
+    compared = new.join(before, "chunk_id", "full").select(
+        "chunk_id", F.coalesce("source", "old_source").alias("source"), F.coalesce("section", "old_section").alias("section"), "chunk_pos", "content", action.alias("action"))
+    compared.write.parquet(work)
+    compared = spark.read.parquet(work)
+
+    stamp = F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    fresh = retrieval.embed_text(compared.where("action in ('added', 'changed')").drop("action"), "content", encoder, dim).withColumn("created_at", stamp)
+    kept = compared.where("action = 'unchanged'").drop("action").join(old.select("chunk_id", "embedding", "created_at"), "chunk_id")
+    if index_overwrite(fresh.unionByName(kept), index_root, dim) is None:
+        _log.warning("the folder holds no sections: the index at %s stays as it is", index_root)
+    return compared
+
+
 def index_overwrite(chunks: DataFrame, index_root: str, dim: int = EMBEDDING_DIM) -> str | None:
     """Replace the index with ``chunks`` (ids, vectors and ``created_at`` already set).
 
@@ -112,9 +146,12 @@ def index_overwrite(chunks: DataFrame, index_root: str, dim: int = EMBEDDING_DIM
     old index in place and returns None.
     """
     try:
-        return publish(chunks.select(*INDEX_COLUMNS), index_root, validate=_validate_index(dim))
+        path = publish(chunks.select(*INDEX_COLUMNS), index_root, validate=_validate_index(dim))
     except EmptyIndexError:
         return None
+    summary = retrieval.index_summary(chunks.sparkSession.read.parquet(path)).first()
+    _log.info("index of %d chunks from %s", summary["chunks"], ", ".join(summary["sources"]))
+    return path
 
 
 def publish_reports(silver: DataFrame, root: str, at=None, gold: dict[str, DataFrame] | None = None) -> str:
@@ -181,3 +218,10 @@ def build_index_from_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     if path is None:
         raise EmptyIndexError("report_docs holds no chunks")
     return spark.read.parquet(path)
+
+
+def incremental_index_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the folder as it was, then update that index to the folder's later state."""
+    root = f"{new_work_dir(spark, 'index')}/index"
+    build_index(read_table(spark, data_dir, "report_docs"), root)
+    return update_index(read_table(spark, data_dir, "report_revisions"), root)

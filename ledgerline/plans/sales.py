@@ -64,6 +64,10 @@ def rolling_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.rolling_revenue_by_country(silver_of(spark, data_dir))
 
 
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.sales_subtotals(silver_of(spark, data_dir))
+
+
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.revenue_by_country(silver_of(spark, data_dir))
 
@@ -185,3 +189,9 @@ SELECT count(*) AS lines, count(DISTINCT stock_code) AS products, count(DISTINCT
        {_PENCE} AS revenue, strftime(min(sale_date), '%Y-%m-%d') AS min_date,
        strftime(max(sale_date), '%Y-%m-%d') AS max_date
 FROM sales_clean"""
+
+SALES_SUBTOTALS_SQL = SALES_CLEAN_CTE + """
+SELECT country, sale_month, stock_code, count(*) AS lines, sum(quantity) AS units,
+       CAST(sum(CAST(revenue AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+       count(DISTINCT invoice_no) AS invoices, count(DISTINCT customer_id_hash) AS customers
+FROM sales_clean GROUP BY CUBE (country, sale_month, stock_code) HAVING count(*) > 0"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import usage
+from ledgerline.operators import overlaps, usage
 from ledgerline.plans.sales import MONTHLY_SALES_SQL
 from ledgerline.plans.tables import SALES_CLEAN_SQL
 from ledgerline.schemas import BRONZE_SCHEMA
@@ -42,6 +42,10 @@ def question_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.question_activity(read_table(spark, data_dir, "question_log"))
 
 
+def calls_during_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlaps.calls_during_timeouts(read_table(spark, data_dir, "tool_calls"))
+
+
 QUESTION_ACTIVITY_SQL = """
 WITH q AS (SELECT DISTINCT ON (question_id) * FROM question_log)
 SELECT CAST(asked_at AT TIME ZONE 'UTC' AS DATE) AS day, coalesce(route, 'none') AS route,
@@ -51,3 +55,8 @@ FROM q GROUP BY 1, 2"""
 STREAMING_QUESTION_ACTIVITY_SQL = QUESTION_ACTIVITY_SQL
 STREAMING_SILVER_UPSERT_SQL = SALES_CLEAN_SQL
 STREAMING_MONTHLY_SALES_SQL = MONTHLY_SALES_SQL
+CALLS_DURING_TIMEOUTS_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM tool_calls WHERE ended_at > started_at)
+SELECT t.call_id AS timeout_id, o.call_id AS other_id, o.tool AS other_tool,
+       epoch_us(least(t.ended_at, o.ended_at)) - epoch_us(greatest(t.started_at, o.started_at)) AS overlap_us
+FROM c t JOIN c o ON t.outcome = 'timeout' AND o.call_id <> t.call_id AND o.started_at < t.ended_at AND t.started_at < o.ended_at"""

@@ -207,13 +207,10 @@ def test_shares_round_once(spark):
     assert [r[0] for r in df.select(share_pct(F.col("part"), F.col("whole"))).collect()] == [0.31, 12.5]
 
 
-def test_step_by_step_filters_match_the_rule_list(spark):
+def test_each_filter_rule_drops_its_line(spark):
     rows = [{"InvoiceNo": "C1"}, {"StockCode": None}, {"Quantity": 0.0}, {"UnitPrice": -1.0}, {"Country": "Utopia"}, {}]
     parsed = cleaning.parse_export(cleaning.bronze(raw_rows(spark, rows)))
-    stepwise = cleaning.exclude_values(
-        cleaning.filter_valid_ranges(cleaning.require_not_null(cleaning.drop_cancellations(parsed)))
-    )
-    assert stepwise.count() == cleaning.filtered_lines(parsed).count() == 1
+    assert cleaning.filtered_lines(parsed).count() == 1
 
 
 def test_large_amounts_keep_their_revenue_or_fail(spark):

@@ -52,9 +52,14 @@ def test_latest_line_decides(spark):
 
 def test_erased_customers_stay_away(spark, sf_small):
     root = medallion.up_to_gold(spark, sf_small, "erasure-test")
+    medallion.quarantine_rejects(spark, root)
     requests = read_table(spark, sf_small, "erasure_requests")
     assert objects.erase(spark, root, requests, SAMPLE_SALT).where("bronze_lines > 0").count() > 0
     bronze, kept = read_latest(spark, f"{root}/bronze", BRONZE_SCHEMA), read_latest(spark, f"{root}/silver", SILVER_SCHEMA)
+    gone = {r[0] for r in requests.select("customer_id").collect()} - {None}
+    for table in (bronze, read_latest(spark, f"{root}/silver_rejects")):
+        left = {r[0] for r in table.select("CustomerID").distinct().collect()}
+        assert left and not gone & {int(c) for c in left if c is not None and c == c}
     again = silver(bronze, SAMPLE_SALT)
     assert again.exceptAll(kept).isEmpty() and kept.exceptAll(again).isEmpty()
     assert objects.erase(spark, root, requests, SAMPLE_SALT).where("bronze_lines + silver_lines + revenue > 0").isEmpty()
