@@ -14,15 +14,6 @@ from ledgerline.functions.formatting import count_text, month_label, pounds_text
 from ledgerline.functions.money import pounds, share_pct, sum_pence
 from ledgerline.operators import sales
 
-REPORT_SOURCES = (
-    "01-monthly-revenue.md",
-    "02-product-performance.md",
-    "03-geographic-distribution.md",
-    "04-purchasing-behaviour.md",
-    "05-data-quality.md",
-)
-
-
 def markdown_table(rows: DataFrame, header: list[str], cells: list[Column], order: list[Column]) -> Column:
     """A scalar Markdown table of ``rows`` (a small frame), rows in ``order``."""
     line = F.concat(F.lit("| "), F.concat_ws(" | ", *cells), F.lit(" |"))
@@ -59,7 +50,7 @@ def revenue_report(silver: DataFrame, monthly: DataFrame, stats: DataFrame) -> D
         [F.asc("rank")],
     )
     return _doc(
-        REPORT_SOURCES[0], total,
+        "sales-by-month.md", total,
         "# Monthly revenue\n\nRevenue over all clean lines is ", pounds_text(F.col("t")), ", across ",
         count_text(months), " months with sales, from ", month_label(first), " to ", month_label(last), ".\n\n",
         "## Monthly statistics\n\n| Measure | Value |\n|---|---|\n",
@@ -83,7 +74,7 @@ def product_report(silver: DataFrame, top: DataFrame) -> DataFrame:
         [F.asc("rank")],
     )
     return _doc(
-        REPORT_SOURCES[1], products,
+        "products.md", products,
         "# Product performance\n\n", count_text(F.col("n")), " products sold at least one clean line.\n\n",
         "## Top products by units\n\n", table, "\n",
     )
@@ -102,7 +93,7 @@ def geography_report(silver: DataFrame) -> DataFrame:
         [F.desc("revenue"), F.asc("country")],
     )
     return _doc(
-        REPORT_SOURCES[2], base,
+        "countries.md", base,
         "# Geographic distribution\n\nSales reach ", count_text(F.col("n")), " countries.\n\n",
         "## Revenue by country\n\n", table, "\n",
     )
@@ -112,7 +103,7 @@ def purchasing_report(silver: DataFrame) -> DataFrame:
     profile = sales.purchase_profile(silver)
     per_invoice = sales.lines_per_invoice(silver).select("avg_lines_per_invoice").scalar()
     return _doc(
-        REPORT_SOURCES[3], profile,
+        "orders.md", profile,
         "# Purchasing behaviour\n\n## Profile\n\n| Measure | Value |\n|---|---|\n",
         "| Lines | ", count_text(F.col("lines")), " |\n",
         "| Invoices | ", count_text(F.col("invoices")), " |\n",
@@ -125,7 +116,7 @@ def purchasing_report(silver: DataFrame) -> DataFrame:
 def quality_report(silver: DataFrame) -> DataFrame:
     snap = sales.clean_snapshot(silver)
     return _doc(
-        REPORT_SOURCES[4], snap,
+        "clean-table.md", snap,
         "# Data quality\n\n## Clean table\n\n| Measure | Value |\n|---|---|\n",
         "| Lines | ", count_text(F.col("lines")), " |\n",
         "| Products | ", count_text(F.col("products")), " |\n",

@@ -131,9 +131,9 @@ def test_bronze_round_trip_keeps_every_row(spark, sf_small):
 def test_reports_print_the_computed_figures(spark, sf_small):
     silver = silver_of(spark, sf_small)
     docs = {r["source"]: r["text"] for r in reports.report_documents(silver, sales.gold_frames(silver)).collect()}
-    assert sorted(docs) == sorted(reports.REPORT_SOURCES)
+    assert sorted(docs) == ["clean-table.md", "countries.md", "orders.md", "products.md", "sales-by-month.md"]
     total = sales.total_revenue(silver).first()["total_revenue"]
-    assert f"£{total:,.2f}" in docs["01-monthly-revenue.md"]
+    assert f"£{total:,.2f}" in docs["sales-by-month.md"]
     top = sales.top_products(silver).first()["stock_code"]
-    assert f"| 1 | {top} |" in docs["02-product-performance.md"]
+    assert f"| 1 | {top} |" in docs["products.md"]
     assert all(text.count("\n## ") >= 1 for text in docs.values())
