@@ -38,7 +38,7 @@ def test_bpe_equals_the_library_and_round_trips(odd_docs, no_docs):
 @given(st.text(st.characters(codec="utf-8"), max_size=60))
 def test_word_ids_equal_the_tokenizer(text):
     with open(_file("word_bpe_49k.json"), encoding="utf-8") as f:
-        tokens = packing._loaded(f.read())
+        tokens = packing.word_tokens(f.read())
     assert tokens.text(text) == tokens.whole(text)
 
 
