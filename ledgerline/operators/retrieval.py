@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -354,3 +355,13 @@ def search_text(index: DataFrame, questions: DataFrame, k: int = DEFAULT_K, enco
     chunks (``question_id, rank, id, chunk_id, source, section, content, score``)."""
     embedded = embed_text(questions.select("question_id", "question"), "question", encoder)
     return search_index(index, embedded, k)
+
+
+def search_reports(chunks: DataFrame, questions: DataFrame, k: int = DEFAULT_K, encoder=None) -> DataFrame:
+    """The ``k`` chunks (chunk_id, source, section, content) nearest to the text of each question.
+
+    One encoder serves both sides. Chunks are numbered by their hexadecimal ids, so equal
+    scores go to the smaller id. No chunk at all is an error.
+    """
+    number = (F.conv("chunk_id", 16, 10).cast("decimal(20,0)") - F.lit(Decimal(2**63))).cast("long")
+    return search_text(embed_text(chunks.withColumn("id", number), "content", encoder), questions, k, encoder).drop("id")

@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.session import new_work_dir
 from ledgerline.sources.jdbc import jdbc_overwrite
 
 VERSION_PREFIX = "version-"
@@ -217,3 +218,10 @@ def read_parts(spark: SparkSession, root: str, schema, labels: list[str] | None
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back, so that later steps don't compute it again."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
