@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import os
 import random
 
@@ -67,25 +66,38 @@ def test_label_model_weighs_dependent_voters_once():
     assert posterior[0] < 0.1 and posterior[3] > 0.9 and posterior[1] < posterior[3]
 
 
+def _segmentations(word, known):
+    """Every way to cut a word into known pieces and single characters."""
+    if not word:
+        yield []
+    for end in range(1, len(word) + 1):
+        if end == 1 or word[:end] in known:
+            for rest in _segmentations(word[end:], known):
+                yield [word[:end], *rest]
+
+
 def test_forward_sums_all_segmentations():
-    pieces = ["a", "b", "ab", "ba", "aba", " "]
+    """Short and long words, alone and together; the longest would leave the range of a double."""
+    pieces = ["a", "b", "ab", "ba", "aba", "abcabcabcabc", " "]
     numbers = np.array(sorted(language._numbers(p) for p in pieces), np.uint64)
     chance = {p: (i + 1) / 30 for i, p in enumerate(pieces)}
     table = np.zeros((len(pieces) + 1, 1))
     for p, c in chance.items():
         table[np.searchsorted(numbers, np.uint64(language._numbers(p)))] = c
     table[-1] = language.UNKNOWN
-    model = language.Languages(numbers, table, ["x"], np.ones(1))
-    for word in ("abab", "ababa", "bac"):
-        total = 0.0
-        for cuts in itertools.product((0, 1), repeat=len(word) - 1):
-            parts, start = [], 0
-            for i, cut in enumerate((*cuts, 1), 1):
-                if cut:
-                    parts.append(word[start:i])
-                    start = i
-            total += np.prod([chance.get(p, language.UNKNOWN if len(p) == 1 else 0) for p in parts])
-        assert np.isclose(language.log_chances([word], model)[0, 0], np.log(total))
+    model = language.Languages(numbers, table, ["x"], np.ones(1), 12)
+    words = ["abab", "ababa", "bac", "c" * 20 + "ababa" + "c" * 15, "abc" * 9]
+    got = language.log_chances(words, model)[:, 0]
+    for word, found in zip(words, got, strict=True):
+        total = sum(np.prod([chance.get(p, language.UNKNOWN) for p in parts]) for parts in _segmentations(word, chance))
+        assert np.isclose(found, np.log(total)) and np.isclose(language.log_chances([word], model)[0, 0], found)
+    assert np.isclose(language.log_chances(["c" * 70_000, "a"], model)[:, 0], [70_000 * np.log(language.UNKNOWN), np.log(1 / 30)]).all()
+
+
+def test_runs_of_letters():
+    assert language.runs("Don't".encode()) == [" don", "t"]
+    assert language.runs("“हिन्दी”".encode()) == [" हिन्दी"]
+    assert language.runs(b"12-3") == []
 
 
 def test_language_held_out(spark, odd_docs, no_docs):
