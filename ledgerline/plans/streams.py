@@ -38,6 +38,13 @@ def streaming_question_activity(spark: SparkSession, data_dir: str) -> DataFrame
     return read_latest(spark, f"{root}/question_activity")
 
 
+def streaming_agent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long people stay with the agent, how much they ask and what fails, from the log as it arrives."""
+    root = new_work_dir(spark, "visit-stream")
+    jobs.run_agent_visits(spark, table_path(data_dir, "tool_calls"), root, f"{root}/checkpoint")
+    return jobs.read_agent_visits(spark, root)
+
+
 def question_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.question_activity(read_table(spark, data_dir, "question_log"))
 
@@ -60,3 +67,13 @@ WITH c AS (SELECT DISTINCT ON (call_id) * FROM tool_calls WHERE ended_at > start
 SELECT t.call_id AS timeout_id, o.call_id AS other_id, o.tool AS other_tool,
        epoch_us(least(t.ended_at, o.ended_at)) - epoch_us(greatest(t.started_at, o.started_at)) AS overlap_us
 FROM c t JOIN c o ON t.outcome = 'timeout' AND o.call_id <> t.call_id AND o.started_at < t.ended_at AND t.started_at < o.ended_at"""
+
+STREAMING_AGENT_VISITS_SQL = """
+WITH c AS (SELECT DISTINCT ON (call_id) * FROM tool_calls),
+t AS (SELECT *, lag(started_at) OVER (PARTITION BY session_id ORDER BY started_at) AS before FROM c
+      WHERE logged_at IS NULL OR epoch_us(logged_at) - epoch_us(started_at) <= 86400000000),
+v AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR epoch_us(started_at) - epoch_us(before) >= 1800000000)
+                OVER (PARTITION BY session_id ORDER BY started_at) AS visit FROM t)
+SELECT session_id, min(started_at) AS visit_start, max(started_at) AS visit_end, count(*) AS calls,
+       count(*) FILTER (WHERE outcome IN ('error', 'timeout')) AS failed
+FROM v GROUP BY session_id, visit"""

@@ -1,4 +1,4 @@
-"""Incremental bronze, silver, monthly sales and question activity on Structured Streaming.
+"""Incremental bronze, silver, monthly sales, question activity and agent visits on Structured Streaming.
 
 Each job reads arriving files with a file source, keeps its progress in a checkpoint
 folder and runs until the files present have been processed (``availableNow``), so it
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators import cleaning, sales, usage
+from ledgerline.operators import cleaning, sales, usage, visits
 from ledgerline.schemas import RAW_SCHEMA, SILVER_SCHEMA
-from ledgerline.sources.lake import append_batch, is_file, latest_version, publish, publish_parts, read_batches, read_latest, read_parts
+from ledgerline.sources.lake import append_batch, find_version, is_file, latest_version, publish, publish_parts, read_batches, read_latest, read_parts
 
 MONTHLY_SCHEMA = "sale_month timestamp, invoices_count long, revenue double, items_sold double"
 QUESTION_SCHEMA = T.StructType(
@@ -32,6 +32,11 @@ QUESTION_SCHEMA = T.StructType(
         T.StructField("embedding", T.ArrayType(T.FloatType())),
     ]
 )
+CALL_SCHEMA = (
+    "call_id long, session_id string, tool string, started_at timestamp, ended_at timestamp, outcome string, logged_at timestamp"
+)
+# Visits as the stream stores them: ``batch`` names the batch that last changed the row.
+STORED_VISIT_SCHEMA = f"{visits.VISIT_SCHEMA}, batch string, closed boolean"
 
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parquet", files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
@@ -177,3 +182,62 @@ def run_question_activity(
         .start()
     )
     query.awaitTermination()
+
+
+def run_agent_visits(
+    spark: SparkSession, folder: str, root: str, checkpoint: str, glob: str = "*.parquet", files_per_batch: int = 1,
+) -> None:
+    """Group arriving tool calls into visits; calls logged over 24 hours late go to ``late_calls``.
+
+    A batch is merged with the open visits only. Once no call that is still in time can reach a
+    visit, judged by the newest logging time of the batch, the visit moves to ``closed_visits``
+    and is not read again. Should calls arrive out of order even so, they become a piece of
+    their own there, which ``read_agent_visits`` joins to its visit. Copies of a call are
+    found among stored calls of the same time span. A batch repeated after a stop finds its
+    calls stored and its visits published, and changes neither.
+    """
+    calls_root, open_root = f"{root}/calls", f"{root}/visits"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        tag = _batch_tag(checkpoint, batch_id)
+        span = batch.agg(*(F.unix_micros(of(c)) for of, c in ((F.min, "started_at"), (F.max, "started_at"), (F.max, "logged_at")))).first()
+        if span[0] is None:
+            return
+        first, last, logged = (F.timestamp_micros(F.lit(at)) for at in span)
+        seen = read_batches(spark, calls_root, CALL_SCHEMA).where(F.col("started_at").between(first, last))
+        unseen = batch.dropDuplicates(["call_id"]).join(seen.select("call_id"), "call_id", "left_anti")
+        new = spark.read.schema(CALL_SCHEMA).parquet(append_batch(unseen, calls_root, tag))
+        append_batch(new.where(visits.is_late()), f"{root}/late_calls", tag)
+        if find_version(spark, open_root, tag):
+            return
+        before, version = _current(spark, open_root, STORED_VISIT_SCHEMA), latest_version(spark, open_root)
+        if version:
+            # Closed rows stay in their version until the next batch has put them away.
+            append_batch(before.where("closed"), f"{root}/closed_visits", version.rpartition("/")[2])
+        pieces = before.where("not closed").drop("batch", "closed").unionByName(visits.visit_pieces(new.where(~visits.is_late())))
+        reach = logged - F.lit(visits.LATE_AFTER + visits.BREAK)
+        merged = visits.merge_visits(pieces).select("*", F.lit(tag).alias("batch"), (F.col("visit_end") < reach).alias("closed"))
+        publish(merged, open_root, tag=tag)
+
+    query = (
+        file_stream(spark, folder, CALL_SCHEMA, glob, files_per_batch)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def read_agent_visits(spark: SparkSession, root: str) -> DataFrame:
+    """All visits so far, open ones included.
+
+    A closed visit may stand in the newest version and among the closed ones at once; it counts once.
+    """
+    stored = _current(spark, f"{root}/visits", STORED_VISIT_SCHEMA).unionByName(read_batches(spark, f"{root}/closed_visits", STORED_VISIT_SCHEMA))
+    return visits.merge_visits(stored.dropDuplicates(["session_id", "visit_start", "batch"]).drop("batch", "closed"))
+
+
+def read_late_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Calls that were logged too late to count in a visit."""
+    return read_batches(spark, f"{root}/late_calls", CALL_SCHEMA)
