@@ -132,12 +132,16 @@ def append_batch(df: DataFrame, root: str, tag: str) -> str:
     return final
 
 
+def batch_tags(spark: SparkSession, root: str) -> set[str]:
+    """The tags of all committed batches under ``root``."""
+    fs, hroot = _fs(spark, root)
+    names = [s.getPath().getName() for s in fs.listStatus(hroot)] if fs.exists(hroot) else []
+    return {name.removeprefix(BATCH_PREFIX) for name in names if name.startswith(BATCH_PREFIX)}
+
+
 def read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     """All committed batches under ``root`` as one table (empty when there are none)."""
-    fs, hroot = _fs(spark, root)
-    if not fs.exists(hroot) or not any(
-        s.getPath().getName().startswith(BATCH_PREFIX) for s in fs.listStatus(hroot)
-    ):
+    if not batch_tags(spark, root):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/{BATCH_PREFIX}*")
 
