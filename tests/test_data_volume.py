@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from ledgerline.operators import cleaning, quality
+import datetime as dt
+import re
+
+from ledgerline.operators import cleaning, quality, sales
 from ledgerline.schemas import RAW_SCHEMA
 
 
@@ -16,3 +19,21 @@ def test_duplicate_groups_do_not_multiply_lines(spark):
     groups = quality.duplicate_groups(cleaning.bronze(spark.createDataFrame(rows, RAW_SCHEMA)), "salt")
     assert [tuple(r)[1:2] + tuple(r)[5:] for r in groups.collect()] == [("1", 3, 1, 2, 2, False)]
     assert "Expand" not in plan(groups)
+
+
+def test_subtotals_count_distinct_values_without_copies_of_lines(spark):
+    january, february = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    rows = [
+        ("France", january, "1", "i1", "a"), ("France", february, "1", "i1", "a"), ("Spain", january, "1", "i1", "b"), ("Spain", february, "1", "i2", "a"),
+        ("France", january, "2", "i1", "a"), ("Spain", january, "2", "i2", "b"), ("France", january, "1", "i3", "a"), ("France", january, "1", "i3", "a"),
+    ]
+    lines = spark.createDataFrame([(*r, 2.0, 1.5) for r in rows], "country string, sale_month timestamp, stock_code string, invoice_no string, customer_id_hash string, quantity double, revenue double")
+    expected = {}
+    for keep in range(8):
+        for r in rows:
+            key = tuple(value if keep >> i & 1 else None for i, value in enumerate(r[:3]))
+            expected.setdefault(key, []).append(r)
+    result = sales.sales_subtotals(lines)
+    found = {tuple(r[:3]): tuple(r[3:]) for r in result.collect()}
+    assert found == {k: (len(v), 2.0 * len(v), 1.5 * len(v), len({r[3] for r in v}), len({r[4] for r in v})) for k, v in expected.items()}
+    assert not [x for x in plan(result).splitlines() if "Expand" in x and "stock_code#" in x and re.search("invoice(_no)?#", x)]
