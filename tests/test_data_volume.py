@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from ledgerline.operators import cleaning, quality, sales
+from ledgerline.operators import cleaning, quality, retrieval, sales
 from ledgerline.schemas import RAW_SCHEMA
 
 
@@ -37,3 +37,18 @@ def test_subtotals_count_distinct_values_without_copies_of_lines(spark):
     found = {tuple(r[:3]): tuple(r[3:]) for r in result.collect()}
     assert found == {k: (len(v), 2.0 * len(v), 1.5 * len(v), len({r[3] for r in v}), len({r[4] for r in v})) for k, v in expected.items()}
     assert not [x for x in plan(result).splitlines() if "Expand" in x and "stock_code#" in x and re.search("invoice(_no)?#", x)]
+
+
+def test_texts_are_encoded_a_few_at_a_time(spark):
+    texts = spark.range(3000, numPartitions=1).selectExpr("id", "CAST(id AS STRING) AS text")
+    together = lambda some: [[len(some), float(t)] for t in some]
+    rows = retrieval.embed_text(texts, "text", together, dim=2).collect()
+    assert {r["id"]: r["embedding"][1] for r in rows} == {i: float(i) for i in range(3000)}
+    assert max(r["embedding"][0] for r in rows) <= retrieval.ENCODE_ROWS
+
+
+def test_search_reads_the_index_as_it_comes(spark):
+    points = spark.range(1, 3001).selectExpr("id AS cid", "array(CAST(id AS FLOAT), 1F) AS vec")
+    hits = retrieval.blocked_top_k(points.where("cid IN (1, 2)").withColumnRenamed("cid", "qid"), points, 2, exclude_self=True, query_block_rows=1, slice_rows=7)
+    assert sorted((r["qid"], r["rank"], r["cid"]) for r in hits.collect()) == [(1, 1, 2), (1, 2, 3), (2, 1, 3), (2, 2, 4)]
+    assert "CoGroup" not in plan(hits)
