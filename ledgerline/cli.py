@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = sub.add_parser("stream-silver", help="upsert arriving export files into silver")
     stream.add_argument("--landing", required=True)
     stream.add_argument("--root", required=True)
-    stream.add_argument("--files-per-batch", type=int, default=1)
+    stream.add_argument("--files-per-batch", type=int, default=None)
     return parser
 
 

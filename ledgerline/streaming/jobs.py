@@ -19,6 +19,7 @@ from ledgerline.operators import cleaning, sales, usage, visits
 from ledgerline.schemas import RAW_SCHEMA, SILVER_SCHEMA
 from ledgerline.sources.lake import append_batch, find_version, is_file, latest_version, publish, publish_parts, read_batches, read_latest, read_parts
 
+BATCH_BYTES = 2**30
 MONTHLY_SCHEMA = "sale_month timestamp, invoices_count long, revenue double, items_sold double"
 QUESTION_SCHEMA = T.StructType(
     [
@@ -39,17 +40,20 @@ CALL_SCHEMA = (
 STORED_VISIT_SCHEMA = f"{visits.VISIT_SCHEMA}, batch string, closed boolean"
 
 
-def file_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parquet", files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parquet", files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Arriving files in ``folder``, or one file, as a stream with a declared schema.
 
     A location that does not exist is an error; it never reads as an empty stream. The
     file source only opens folders and patterns, so one file is named by a pattern that
-    matches it alone.
+    matches it alone. A batch takes about ``BATCH_BYTES`` of files, or ``files_per_batch``
+    files: each batch also has to read what is stored, so a backlog of many small files must
+    not become as many batches.
     """
     if is_file(spark, folder):
         parent, _, name = folder.rpartition("/")
         folder = f"{parent}/" + re.sub(r"([\\{}\[\]*?,])", r"\\\1", name[:-1]) + f"[{name[-1]}]"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if fmt == "csv":
         reader = reader.option("header", True).option("escape", '"')
     return reader.format(fmt).load(folder)
@@ -57,7 +61,7 @@ def file_stream(spark: SparkSession, folder: str, schema, glob: str = "*.parquet
 
 def run_bronze_stream(
     spark: SparkSession, folder: str, bronze_path: str, checkpoint: str,
-    source_file: str = cleaning.DEFAULT_SOURCE_FILE, glob: str = "*.parquet", files_per_batch: int = 1, fmt: str = "parquet",
+    source_file: str = cleaning.DEFAULT_SOURCE_FILE, glob: str = "*.parquet", files_per_batch: int | None = None, fmt: str = "parquet",
 ) -> None:
     """Append every arriving export row once to bronze (Parquet file sink, exactly once).
 
@@ -123,7 +127,7 @@ def _batch_tag(checkpoint: str, batch_id: int) -> str:
 
 def run_silver_upsert(
     spark: SparkSession, folder: str, root: str, checkpoint: str, salt: str,
-    glob: str = "*.parquet", files_per_batch: int = 1, monthly: bool = True,
+    glob: str = "*.parquet", files_per_batch: int | None = None, monthly: bool = True,
 ) -> None:
     """Clean each arriving batch and upsert it into silver by the dedup key.
 
@@ -148,7 +152,7 @@ def run_silver_upsert(
 
 
 def run_question_activity(
-    spark: SparkSession, folder: str, root: str, checkpoint: str, glob: str = "*.parquet", files_per_batch: int = 1,
+    spark: SparkSession, folder: str, root: str, checkpoint: str, glob: str = "*.parquet", files_per_batch: int | None = None,
 ) -> None:
     """Count questions per day and route as the log grows; repeated log rows count once.
 
@@ -185,7 +189,7 @@ def run_question_activity(
 
 
 def run_agent_visits(
-    spark: SparkSession, folder: str, root: str, checkpoint: str, glob: str = "*.parquet", files_per_batch: int = 1,
+    spark: SparkSession, folder: str, root: str, checkpoint: str, glob: str = "*.parquet", files_per_batch: int | None = None,
 ) -> None:
     """Group arriving tool calls into visits; calls logged over 24 hours late go to ``late_calls``.
 

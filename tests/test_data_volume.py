@@ -7,6 +7,8 @@ import re
 
 from ledgerline.operators import cleaning, quality, retrieval, sales
 from ledgerline.schemas import RAW_SCHEMA
+from ledgerline.sources.lake import batch_tags, read_latest
+from ledgerline.streaming import jobs
 
 
 def plan(df) -> str:
@@ -52,3 +54,11 @@ def test_search_reads_the_index_as_it_comes(spark):
     hits = retrieval.blocked_top_k(points.where("cid IN (1, 2)").withColumnRenamed("cid", "qid"), points, 2, exclude_self=True, query_block_rows=1, slice_rows=7)
     assert sorted((r["qid"], r["rank"], r["cid"]) for r in hits.collect()) == [(1, 1, 2), (1, 2, 3), (2, 1, 3), (2, 2, 4)]
     assert "CoGroup" not in plan(hits)
+
+
+def test_small_files_that_wait_are_one_batch(spark, tmp_path):
+    rows = spark.range(30).selectExpr("id AS question_id", "TIMESTAMP '2024-01-01 10:00:00' AS asked_at", "'s' AS session_id")
+    rows.repartition(3).write.parquet(f"{tmp_path}/landing")
+    jobs.run_question_activity(spark, f"{tmp_path}/landing", str(tmp_path), f"{tmp_path}/checkpoint")
+    assert len(batch_tags(spark, f"{tmp_path}/questions")) == 1
+    assert read_latest(spark, f"{tmp_path}/question_activity").first()["questions"] == 30

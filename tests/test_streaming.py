@@ -52,12 +52,12 @@ def test_silver_upsert_survives_a_restart(spark, sf_small):
     split = _split(raw, tempfile.mkdtemp(prefix="split-"), 4)
     root = tempfile.mkdtemp(prefix="silver-stream-")
     landing = _landing_with(spark, split, 2)
-    jobs.run_silver_upsert(spark, landing, root, f"{root}/checkpoint", SAMPLE_SALT)
+    jobs.run_silver_upsert(spark, landing, root, f"{root}/checkpoint", SAMPLE_SALT, files_per_batch=1)
     for path in split[2:]:
         for name in os.listdir(path):
             if name.endswith(".parquet"):
                 os.symlink(os.path.join(path, name), os.path.join(landing, f"{os.path.basename(path)}-{name}"))
-    jobs.run_silver_upsert(spark, landing, root, f"{root}/checkpoint", SAMPLE_SALT)
+    jobs.run_silver_upsert(spark, landing, root, f"{root}/checkpoint", SAMPLE_SALT, files_per_batch=1)
     got = jobs.read_stream_silver(spark, root)
     want = cleaning.silver(cleaning.bronze(raw), SAMPLE_SALT)
     assert _rows(got, SILVER_COLUMNS) == _rows(want, SILVER_COLUMNS)
@@ -71,13 +71,13 @@ def test_bronze_stream_appends_each_row_once(spark, sf_small):
     split = _split(raw, tempfile.mkdtemp(prefix="split-"), 3)
     root = tempfile.mkdtemp(prefix="bronze-stream-")
     landing = _landing_with(spark, split, 1)
-    jobs.run_bronze_stream(spark, landing, f"{root}/bronze", f"{root}/checkpoint")
-    jobs.run_bronze_stream(spark, landing, f"{root}/bronze", f"{root}/checkpoint")
+    jobs.run_bronze_stream(spark, landing, f"{root}/bronze", f"{root}/checkpoint", files_per_batch=1)
+    jobs.run_bronze_stream(spark, landing, f"{root}/bronze", f"{root}/checkpoint", files_per_batch=1)
     for path in split[1:]:
         for name in os.listdir(path):
             if name.endswith(".parquet"):
                 os.symlink(os.path.join(path, name), os.path.join(landing, f"{os.path.basename(path)}-{name}"))
-    jobs.run_bronze_stream(spark, landing, f"{root}/bronze", f"{root}/checkpoint")
+    jobs.run_bronze_stream(spark, landing, f"{root}/bronze", f"{root}/checkpoint", files_per_batch=1)
     got = spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/bronze")
     assert got.count() == raw.count()
     assert got.select("source_file").distinct().collect()[0][0] == cleaning.DEFAULT_SOURCE_FILE
@@ -91,12 +91,12 @@ def test_question_activity_counts_copies_across_batches_once(spark, sf_small):
     split = _split(doubled, tempfile.mkdtemp(prefix="split-"), 3)
     root = tempfile.mkdtemp(prefix="q-stream-")
     landing = _landing_with(spark, split, 2)
-    jobs.run_question_activity(spark, landing, root, f"{root}/checkpoint")
+    jobs.run_question_activity(spark, landing, root, f"{root}/checkpoint", files_per_batch=1)
     for path in split[2:]:
         for name in os.listdir(path):
             if name.endswith(".parquet"):
                 os.symlink(os.path.join(path, name), os.path.join(landing, f"{os.path.basename(path)}-{name}"))
-    jobs.run_question_activity(spark, landing, root, f"{root}/checkpoint")
+    jobs.run_question_activity(spark, landing, root, f"{root}/checkpoint", files_per_batch=1)
     got = read_latest(spark, f"{root}/question_activity")
     cols = ["day", "route", "questions", "sessions", "with_vector"]
     assert _rows(got, cols) == _rows(usage.question_activity(log), cols)
@@ -139,9 +139,9 @@ def test_streams_go_on_after_a_stop_between_output_and_commit(spark, sf_small):
     raw = spark.read.parquet(os.path.join(sf_small, "retail_lines.parquet"))
     folder = tempfile.mkdtemp(prefix="stopped-")
     jobs_by_table = {
-        "questions": (log, lambda landing, root: jobs.run_question_activity(spark, landing, root, f"{root}/checkpoint")),
-        "lines": (raw, lambda landing, root: jobs.run_silver_upsert(spark, landing, root, f"{root}/checkpoint", SAMPLE_SALT)),
-        "bronze": (raw, lambda landing, root: jobs.run_bronze_stream(spark, landing, f"{root}/bronze", f"{root}/checkpoint")),
+        "questions": (log, lambda landing, root: jobs.run_question_activity(spark, landing, root, f"{root}/checkpoint", files_per_batch=1)),
+        "lines": (raw, lambda landing, root: jobs.run_silver_upsert(spark, landing, root, f"{root}/checkpoint", SAMPLE_SALT, files_per_batch=1)),
+        "bronze": (raw, lambda landing, root: jobs.run_bronze_stream(spark, landing, f"{root}/bronze", f"{root}/checkpoint", files_per_batch=1)),
     }
     for name, (table, run) in jobs_by_table.items():
         landing, root = os.path.join(folder, name), os.path.join(folder, f"{name}-out")
@@ -161,7 +161,7 @@ def test_a_new_checkpoint_recounts_old_questions(spark, sf_small):
     landing, root = f"{tempfile.mkdtemp(prefix='again-')}/log", tempfile.mkdtemp(prefix="again-out-")
     log.write.parquet(landing)
     for name in ("a", "b"):
-        jobs.run_question_activity(spark, landing, root, f"{root}/checkpoint-{name}")
+        jobs.run_question_activity(spark, landing, root, f"{root}/checkpoint-{name}", files_per_batch=1)
     cols = ["day", "route", "questions", "sessions", "with_vector"]
     assert _rows(read_latest(spark, f"{root}/question_activity"), cols) == _rows(usage.question_activity(log), cols)
 
@@ -175,8 +175,8 @@ def test_a_new_checkpoint_over_old_silver_adds_its_rows(spark, sf_small):
     raw = spark.read.parquet(os.path.join(sf_small, "retail_lines.parquet"))
     first, second = _split(raw, tempfile.mkdtemp(prefix="split-"), 2)
     root = tempfile.mkdtemp(prefix="silver-stream-")
-    jobs.run_silver_upsert(spark, first, root, f"{root}/checkpoint-a", SAMPLE_SALT, monthly=False)
-    jobs.run_silver_upsert(spark, second, root, f"{root}/checkpoint-b", SAMPLE_SALT, monthly=False)
+    jobs.run_silver_upsert(spark, first, root, f"{root}/checkpoint-a", SAMPLE_SALT, monthly=False, files_per_batch=1)
+    jobs.run_silver_upsert(spark, second, root, f"{root}/checkpoint-b", SAMPLE_SALT, monthly=False, files_per_batch=1)
     assert jobs.read_stream_silver(spark, root).count() == cleaning.silver(cleaning.bronze(raw), SAMPLE_SALT).count()
 
 

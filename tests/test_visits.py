@@ -58,7 +58,7 @@ def test_visits_do_not_depend_on_the_order_of_arrival(spark, seed):
     root = tempfile.mkdtemp(prefix="visits-")
     for i in range(0, len(calls), 3):
         _arrive(spark, f"{root}/landing", calls[i:i + 3])
-        jobs.run_agent_visits(spark, f"{root}/landing", root, f"{root}/checkpoint")
+        jobs.run_agent_visits(spark, f"{root}/landing", root, f"{root}/checkpoint", files_per_batch=1)
     assert _minutes(jobs.read_agent_visits(spark, root)) == VISITS
     assert [r["call_id"] for r in jobs.read_late_calls(spark, root).collect()] == [6]
 
@@ -67,7 +67,7 @@ def test_finished_visits_leave_the_working_table(spark):
     root = tempfile.mkdtemp(prefix="visits-")
     for calls in (CALLS[:9], CALLS[9:10], CALLS[10:]):
         _arrive(spark, f"{root}/landing", calls)
-        jobs.run_agent_visits(spark, f"{root}/landing", root, f"{root}/checkpoint")
+        jobs.run_agent_visits(spark, f"{root}/landing", root, f"{root}/checkpoint", files_per_batch=1)
     assert jobs.read_latest(spark, f"{root}/visits").count() == 1
     assert _minutes(jobs.read_agent_visits(spark, root)) == VISITS
 
@@ -75,7 +75,7 @@ def test_finished_visits_leave_the_working_table(spark):
 @pytest.mark.parametrize("lost", ["commit", "visits"])
 def test_a_stopped_batch_is_repeated_without_loss(spark, monkeypatch, lost):
     root = tempfile.mkdtemp(prefix="visits-")
-    run = lambda: jobs.run_agent_visits(spark, f"{root}/landing", root, f"{root}/checkpoint")
+    run = lambda: jobs.run_agent_visits(spark, f"{root}/landing", root, f"{root}/checkpoint", files_per_batch=1)
     _arrive(spark, f"{root}/landing", CALLS[:5])
     run()
     _arrive(spark, f"{root}/landing", CALLS[5:])
