@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from ledgerline.operators import cleaning, quality, retrieval, sales
+from ledgerline.operators import cleaning, insights, quality, retrieval, sales
 from ledgerline.schemas import RAW_SCHEMA
 from ledgerline.sources.lake import batch_tags, read_latest
 from ledgerline.streaming import jobs
@@ -62,3 +62,12 @@ def test_small_files_that_wait_are_one_batch(spark, tmp_path):
     jobs.run_question_activity(spark, f"{tmp_path}/landing", str(tmp_path), f"{tmp_path}/checkpoint")
     assert len(batch_tags(spark, f"{tmp_path}/questions")) == 1
     assert read_latest(spark, f"{tmp_path}/question_activity").first()["questions"] == 30
+
+
+def test_customer_rankings_do_not_read_the_lines_again(spark):
+    lines = spark.createDataFrame(
+        [("a", dt.date(2024, 1, 1), "1", 2.0), ("a", dt.date(2024, 1, 3), "2", 1.0), ("b", dt.date(2024, 1, 2), "3", 5.0)],
+        "customer_id_hash string, sale_date date, invoice_no string, revenue double")
+    scores = insights.customer_rfm(lines)
+    assert sorted(tuple(r)[:4] for r in scores.collect()) == [("a", 1, 2, 3.0), ("b", 2, 1, 5.0)]
+    assert "invoice_no" not in plan(scores)
