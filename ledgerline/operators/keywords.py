@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 SATURATION = 1.2
 LENGTH_SHARE = 0.75
-# A task holds one score for each question and chunk of its two blocks (4096 x 4096 doubles, 128 MiB).
+# Rows per block of questions and of chunks. A task scores a slice of its questions at a time
+# (256 x 4096 doubles, 8 MiB).
 BLOCK_ROWS = 4096
+SLICE_ROWS = 256
 SCORE_PLACES = 6
 
 
@@ -47,20 +49,26 @@ def _best(k: int):
             return pd.DataFrame({"key": [], "id": [], "score": []}).astype({"key": "int64", "id": "int64", "score": "float64"})
         chunks = chunks.sort_values("id")
         ids, keys = chunks["id"].to_numpy(np.int64), asked["key"].to_numpy(np.int64)
-        wanted: dict[str, list[int]] = {}
-        for row, words in enumerate(asked["words"]):
-            for word in words:
-                wanted.setdefault(word, []).append(row)
+        used = {word for words in asked["words"] for word in words}
         places: dict[str, tuple[list[int], list[float]]] = {}
         for column, (words, weights) in enumerate(zip(chunks["words"], chunks["weights"], strict=True)):
             for word, weight in zip(words, weights, strict=True):
-                if word in wanted:
+                if word in used:
                     found = places.setdefault(word, ([], []))
                     found[0].append(column)
                     found[1].append(weight)
+        return pd.concat([best(keys[lo : lo + SLICE_ROWS], asked["words"].iloc[lo : lo + SLICE_ROWS], ids, places) for lo in range(0, len(keys), SLICE_ROWS)])
+
+    def best(keys: np.ndarray, asked: pd.Series, ids: np.ndarray, places: dict[str, tuple[list[int], list[float]]]) -> pd.DataFrame:
+        wanted: dict[str, list[int]] = {}
+        for row, words in enumerate(asked):
+            for word in words:
+                if word in places:
+                    wanted.setdefault(word, []).append(row)
         scores = np.zeros((len(keys), len(ids)))
-        for word, (columns, weights) in sorted(places.items()):
-            scores[np.ix_(wanted[word], columns)] += weights
+        for word, rows in sorted(wanted.items()):
+            columns, weights = places[word]
+            scores[np.ix_(rows, columns)] += weights
         rounded = np.round(scores, SCORE_PLACES)
         # Chunks are in id order and the sort is stable, so equal scores go to the smaller id.
         top = np.argsort(-rounded, axis=1, kind="stable")[:, :k]

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import tracemalloc
 
-from ledgerline.operators import cleaning, insights, quality, retrieval, sales
+import pandas as pd
+
+from ledgerline.operators import cleaning, insights, keywords, quality, retrieval, sales
 from ledgerline.schemas import RAW_SCHEMA
 from ledgerline.sources.lake import batch_tags, read_latest
 from ledgerline.streaming import jobs
@@ -71,3 +74,14 @@ def test_customer_rankings_do_not_read_the_lines_again(spark):
     scores = insights.customer_rfm(lines)
     assert sorted(tuple(r)[:4] for r in scores.collect()) == [("a", 1, 2, 3.0), ("b", 2, 1, 5.0)]
     assert "invoice_no" not in plan(scores)
+
+
+def test_word_search_scores_few_questions_at_a_time():
+    asked = pd.DataFrame({"key": range(4096), "words": [["cup"]] * 4096})
+    chunks = pd.DataFrame({"id": range(4096), "words": [["cup"]] * 4096, "weights": [[1.0]] * 4096})
+    tracemalloc.start()
+    found = keywords._best(2)(asked, chunks)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 8192 and set(found["id"]) == {0, 1}
+    assert peak < 100 * 2**20
