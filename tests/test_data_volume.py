@@ -85,3 +85,12 @@ def test_word_search_scores_few_questions_at_a_time():
     tracemalloc.stop()
     assert len(found) == 8192 and set(found["id"]) == {0, 1}
     assert peak < 100 * 2**20
+
+
+def test_lines_of_an_invoice_move_together_when_silver_is_cleaned(spark):
+    row = lambda code, price: ("1", code, "cup", 1.0, "2024-01-01 10:00:00", price, 7.0, "France", 1.0)
+    raw = spark.createDataFrame([row("2", 3.0), row("2", 1.0), row("3", 2.0)], RAW_SCHEMA)
+    silver = cleaning.silver(cleaning.bronze(raw), "salt")
+    assert sorted((r["stock_code"], r["unit_price"]) for r in silver.collect()) == [("2", 1.0), ("3", 2.0)]
+    physical = silver._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\((\w+)#\w+, (\w+)#\w+, \d+\)", physical.partition("Initial Plan")[0]) == [("customer_id", "invoice_no")]
