@@ -19,7 +19,7 @@ from ledgerline.operators import cleaning, sales, usage, visits
 from ledgerline.schemas import RAW_SCHEMA, SILVER_SCHEMA
 from ledgerline.sources.lake import append_batch, find_version, is_file, latest_version, publish, publish_parts, read_batches, read_latest, read_parts
 
-BATCH_BYTES = 2**30
+BATCH_BYTES = 2**34
 MONTHLY_SCHEMA = "sale_month timestamp, invoices_count long, revenue double, items_sold double"
 QUESTION_SCHEMA = T.StructType(
     [
@@ -101,19 +101,16 @@ def read_stream_silver(spark: SparkSession, root: str, months: list[str] | None
 def upsert_batch(spark: SparkSession, root: str, incoming: DataFrame, tag: str, monthly: bool = True) -> None:
     """Merge cleaned silver rows into the months they fall in, then their monthly rows.
 
-    Only the touched months are read, merged and rewritten, so a batch costs what its
-    months hold rather than the whole table. The list of touched months is small (one
-    entry per calendar month) and is the only thing collected.
+    ``incoming`` is computed once. Months without stored rows take theirs as they are; only
+    the others are read, merged and rewritten, so a batch costs what its months hold rather
+    than the whole table.
     """
-    touched = [r[0] for r in incoming.select(month_label()).distinct().collect()]
-    if not touched:
-        return
-    stored = read_stream_silver(spark, root, touched)
-    merged = cleaning.merge_silver(stored, incoming).withColumn(MONTH_LABEL, month_label())
-    publish_parts(merged, f"{root}/silver", MONTH_LABEL, tag)
-    if monthly:
+    labelled = lambda rows: rows.withColumn(MONTH_LABEL, month_label())
+    merge = lambda stored, new: labelled(cleaning.merge_silver(stored, new))
+    touched = publish_parts(labelled(incoming), f"{root}/silver", MONTH_LABEL, tag, merge)
+    if monthly and touched:
         fresh = sales.monthly_sales(read_stream_silver(spark, root, touched))
-        publish_parts(fresh.withColumn(MONTH_LABEL, month_label()), f"{root}/monthly_sales", MONTH_LABEL, tag)
+        publish_parts(labelled(fresh), f"{root}/monthly_sales", MONTH_LABEL, tag)
 
 
 def read_stream_monthly(spark: SparkSession, root: str) -> DataFrame:

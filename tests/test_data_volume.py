@@ -94,3 +94,17 @@ def test_lines_of_an_invoice_move_together_when_silver_is_cleaned(spark):
     assert sorted((r["stock_code"], r["unit_price"]) for r in silver.collect()) == [("2", 1.0), ("3", 2.0)]
     physical = silver._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"hashpartitioning\((\w+)#\w+, (\w+)#\w+, \d+\)", physical.partition("Initial Plan")[0]) == [("customer_id", "invoice_no")]
+
+
+def test_new_months_are_written_once_and_stored_months_are_merged(spark, tmp_path, monkeypatch):
+    merged = []
+    merge = cleaning.merge_silver
+    monkeypatch.setattr(cleaning, "merge_silver", lambda stored, new: merged.append((stored.count(), new.count())) or merge(stored, new))
+    row = lambda code, month, price: ("1", code, "cup", 1.0, f"2024-{month}-01 10:00:00", price, 7.0, "France", 1.0)
+    for tag, rows in (("a", [row("2", "01", 3.0), row("2", "02", 3.0)]), ("b", [row("2", "02", 1.0), row("3", "02", 2.0), row("2", "03", 5.0)])):
+        incoming = cleaning.silver(cleaning.bronze(spark.createDataFrame(rows, RAW_SCHEMA)), "salt")
+        jobs.upsert_batch(spark, str(tmp_path), incoming, tag)
+    assert merged == [(1, 2)]
+    stored = jobs.read_stream_silver(spark, str(tmp_path)).collect()
+    assert sorted((r["sale_month"].month, r["stock_code"], r["unit_price"]) for r in stored) == [(1, "2", 3.0), (2, "2", 1.0), (2, "3", 2.0), (3, "2", 5.0)]
+    assert sorted((r["sale_month"].month, r["revenue"]) for r in jobs.read_stream_monthly(spark, str(tmp_path)).collect()) == [(1, 3.0), (2, 3.0), (3, 5.0)]
