@@ -108,3 +108,11 @@ def test_new_months_are_written_once_and_stored_months_are_merged(spark, tmp_pat
     stored = jobs.read_stream_silver(spark, str(tmp_path)).collect()
     assert sorted((r["sale_month"].month, r["stock_code"], r["unit_price"]) for r in stored) == [(1, "2", 3.0), (2, "2", 1.0), (2, "3", 2.0), (3, "2", 5.0)]
     assert sorted((r["sale_month"].month, r["revenue"]) for r in jobs.read_stream_monthly(spark, str(tmp_path)).collect()) == [(1, 3.0), (2, 3.0), (3, 5.0)]
+
+
+def test_rejected_copies_keep_their_export_values_without_moving_them_twice(spark):
+    row = lambda price, code="2.0", customer=7.5: ("1", code, None, 1.0, "2024-01-01 10:00:00", price, customer, "France", 9.0)
+    rejects = quality.silver_rejects(cleaning.bronze(spark.createDataFrame([row(1.0), row(2.0), row(3.0, "x")], RAW_SCHEMA)))
+    assert sorted((tuple(r) for r in rejects.collect()), key=lambda r: r[5]) == [(*row(2.0), "duplicate"), (*row(3.0, "x"), "missing_required")]
+    _, moves, below = plan(rejects).partition("RepartitionByExpression [customer_id#")
+    assert moves and not re.search(r"raw#\d+[,\]]", below.splitlines()[1]), below
