@@ -23,7 +23,7 @@ from ledgerline.schemas import BRONZE_SCHEMA, RAW_SCHEMA, SILVER_SCHEMA
 from ledgerline.session import new_work_dir, session_salt
 from ledgerline.sources.files import csv_scan, read_table, table_path
 from ledgerline.sources.jdbc import jdbc_overwrite
-from ledgerline.sources.lake import publish, read_latest
+from ledgerline.sources.lake import publish, read_latest, stored
 from ledgerline.plans.tables import SALES_CLEAN_CTE, SALES_CLEAN_SQL, silver_of
 
 _log = logging.getLogger(__name__)
@@ -137,10 +137,17 @@ def run_daily(
 
 
 def merge_load(spark: SparkSession, root: str, bronze_rows: DataFrame, salt: str, tag=None) -> str:
-    """Upsert one more export into the stored silver by the dedup key (a new version)."""
-    stored = read_latest(spark, f"{root}/silver", SILVER_SCHEMA)
-    merged = cleaning.merge_silver(stored, cleaning.clean_batch(bronze_rows, salt))
-    return publish(merged, f"{root}/silver", tag=tag)
+    """Upsert one more export into the stored silver by the dedup key (a new version).
+
+    The key holds the invoice time, so only stored lines from months of the export are
+    compared with it; the others go into the new version as they are.
+    """
+    before = read_latest(spark, f"{root}/silver", SILVER_SCHEMA)
+    incoming = stored(cleaning.hashed_filtered_lines(bronze_rows, salt).select(*cleaning.LINE_COLUMNS), "incoming-lines")
+    month = F.unix_seconds(F.date_trunc("month", "invoice_date"))
+    touched = F.coalesce(month.isin([r[0] for r in incoming.select(month).distinct().collect()]), F.lit(False))
+    merged = cleaning.merge_silver(before.where(touched), incoming)
+    return publish(before.where(~touched).unionByName(merged), f"{root}/silver", tag=tag)
 
 
 def publish_silver_by_month(silver: DataFrame, root: str, tag=None) -> str:

@@ -9,6 +9,7 @@ import tracemalloc
 import pandas as pd
 
 from ledgerline.operators import cleaning, insights, keywords, quality, retrieval, sales
+from ledgerline.plans import medallion
 from ledgerline.schemas import RAW_SCHEMA
 from ledgerline.sources.lake import batch_tags, read_latest
 from ledgerline.streaming import jobs
@@ -116,3 +117,19 @@ def test_rejected_copies_keep_their_export_values_without_moving_them_twice(spar
     assert sorted((tuple(r) for r in rejects.collect()), key=lambda r: r[5]) == [(*row(2.0), "duplicate"), (*row(3.0, "x"), "missing_required")]
     _, moves, below = plan(rejects).partition("RepartitionByExpression [customer_id#")
     assert moves and not re.search(r"raw#\d+[,\]]", below.splitlines()[1]), below
+
+
+def test_a_merge_compares_only_the_months_of_its_export(spark, tmp_path, monkeypatch):
+    compared = []
+    merge = cleaning.merge_silver
+    monkeypatch.setattr(cleaning, "merge_silver", lambda stored, new: compared.append(stored.count()) or merge(stored, new))
+    row = lambda code, month, price: ("1", code, "cup", 1.0, f"2024-{month}-01 10:00:00", price, 7.0, "France", 1.0)
+    bronze = lambda *rows: cleaning.bronze(spark.createDataFrame(list(rows), RAW_SCHEMA))
+    medallion.ingest_bronze(spark.createDataFrame([row("2", "01", 3.0), row("3", "01", 3.0), row("2", "02", 3.0)], RAW_SCHEMA), str(tmp_path))
+    medallion.clean_silver(spark, str(tmp_path), "salt")
+    medallion.merge_load(spark, str(tmp_path), bronze(row("2", "02", 1.0), row("2", "02", 2.0), row("2", "03", 5.0)), "salt")
+    assert compared == [1]
+    merged = read_latest(spark, f"{tmp_path}/silver").collect()
+    assert sorted((r["sale_month"].month, r["stock_code"], r["unit_price"], r["revenue"]) for r in merged) == [(1, "2", 3.0, 3.0), (1, "3", 3.0, 3.0), (2, "2", 1.0, 1.0), (3, "2", 5.0, 5.0)]
+    medallion.merge_load(spark, str(tmp_path), bronze(), "salt")
+    assert compared == [1, 0] and read_latest(spark, f"{tmp_path}/silver").count() == 4
