@@ -9,16 +9,21 @@ KEYS = {"customer": ["customer_id_hash"], "transaction": ["customer_id_hash", "i
 
 
 def _latest(value: str) -> Column:
-    """Aggregate: the value of the latest line; the smallest of several."""
-    return F.min_by(value, F.struct(-F.unix_micros("invoice_date"), F.col(value))).alias(value)
+    """Aggregate: the value whose ``at`` is latest; the smallest of several."""
+    return F.min_by(value, F.struct(-F.col("at"), F.col(value))).alias(value)
 
 
 def business_objects(sales: DataFrame) -> dict[str, DataFrame]:
-    """The four tables by name; each is one aggregate or projection of the lines."""
+    """The four tables by name; each is an aggregate or projection of the lines.
+
+    Lines with equal values are first reduced to their latest time, which needs no sorting,
+    so the choice between values only sees a few rows per key.
+    """
+    latest = lambda *columns: sales.groupBy(*columns).agg(F.max(F.unix_micros("invoice_date")).alias("at"))
     return {
-        "customer": sales.groupBy(*KEYS["customer"]).agg(_latest("country")),
+        "customer": latest(*KEYS["customer"], "country").groupBy(*KEYS["customer"]).agg(_latest("country")),
         "transaction": sales.groupBy(*KEYS["transaction"]).agg(F.min("invoice_date").alias("invoice_date")),
-        "product": sales.groupBy(*KEYS["product"]).agg(F.max("description").alias("description"), _latest("unit_price")),
+        "product": latest(*KEYS["product"], "description", "unit_price").groupBy(*KEYS["product"]).agg(F.max("description").alias("description"), _latest("unit_price")),
         "transaction_product": sales.select("customer_id_hash", "invoice_no", "stock_code", "invoice_date", "quantity", "unit_price", "country", "revenue"),
     }
 

@@ -17,7 +17,7 @@ from ledgerline.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from ledgerline.session import new_work_dir, session_salt
 from ledgerline.sources.exports import export_lines, parse_exports
 from ledgerline.sources.files import read_table
-from ledgerline.sources.lake import latest_version, publish, read_latest
+from ledgerline.sources.lake import discard_staged, latest_version, publish, publish_staged, read_latest, stage, stored
 
 _log = logging.getLogger(__name__)
 
@@ -44,18 +44,17 @@ def publish_objects(sales: DataFrame, root: str) -> DataFrame:
     They are staged and checked first; with a repeated key or an unresolved reference
     nothing is published.
     """
-    spark, work = sales.sparkSession, new_work_dir(sales.sparkSession, "objects")
-    sales.write.parquet(f"{work}/lines")
-    staged = {}
-    for name, table in objects.business_objects(spark.read.parquet(f"{work}/lines")).items():
-        table.write.parquet(f"{work}/{name}")
-        staged[name] = spark.read.parquet(f"{work}/{name}")
+    spark, lines = sales.sparkSession, stored(sales, "object-lines")
+    paths = {name: stage(table, f"{root}/{name}") for name, table in objects.business_objects(lines).items()}
+    staged = {name: spark.read.parquet(path) for name, path in paths.items()}
     repeated = objects.repeated_keys(staged)
-    counts = objects.object_counts(staged)
+    counts = stored(objects.object_counts(staged), "object-counts")
     if repeated or not counts.where("unmatched > 0").isEmpty():
+        for path in paths.values():
+            discard_staged(spark, path)
         raise ValueError(f"business objects are inconsistent; repeated keys in: {repeated}")
-    for name, table in staged.items():
-        publish(table, f"{root}/{name}")
+    for name, path in paths.items():
+        publish_staged(spark, path, f"{root}/{name}")
     return counts
 
 

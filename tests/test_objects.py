@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ledgerline.operators.objects import business_objects
 from ledgerline.plans import medallion, objects
@@ -50,6 +52,23 @@ def test_latest_line_decides(spark):
     assert tables["transaction"].count() == 2
 
 
+def test_objects_are_written_once_and_only_published_when_consistent(spark, tmp_path, monkeypatch):
+    columns = "customer_id_hash string, invoice_no string, stock_code string, description string, invoice_date timestamp, quantity double, unit_price double, country string, revenue double"
+    lines = spark.createDataFrame([("c", "1", "p", "x", datetime(2020, 1, 1), 1.0, 9.0, "A", 9.0)], columns)
+    for name, table in business_objects(lines).items():
+        below = table._jdf.queryExecution().executedPlan().toString().rpartition("HashAggregate")[2]
+        assert name == "transaction_product" or "Sort" not in below, name
+    written = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: written.append(path) or write(self, path, *a, **b))
+    assert objects.publish_objects(lines, f"{tmp_path}/good").where("row_count = 1 AND unmatched = 0").count() == 4
+    assert sum(path.startswith(f"{tmp_path}/good/transaction_product/") for path in written) == 1 and len(written) == 6
+    monkeypatch.setattr(objects.objects, "repeated_keys", lambda tables: ["product"])
+    with pytest.raises(ValueError, match="product"):
+        objects.publish_objects(lines, f"{tmp_path}/bad")
+    assert [os.listdir(f"{tmp_path}/bad/{name}") for name in business_objects(lines)] == [[]] * 4
+
+
 def test_erased_customers_stay_away(spark, sf_small):
     root = medallion.up_to_gold(spark, sf_small, "erasure-test")
     medallion.quarantine_rejects(spark, root)
