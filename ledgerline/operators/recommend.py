@@ -54,12 +54,14 @@ def recommend_products(sales: DataFrame, k: int = 10) -> DataFrame:
     who bought nearly everything; an empty table gives none. Equal scores go to the smaller
     stock code.
     """
-    bought = stored(sales.groupBy("customer_id_hash", "stock_code").agg(F.count_distinct("invoice_no").cast("float").alias("invoices")), "purchases")
+    bought = stored(sales.select("customer_id_hash", "stock_code", "invoice_no"), "bought-lines")
     if bought.isEmpty():
         return bought.selectExpr("customer_id_hash", "1 AS rank", "stock_code", "0D AS score")
     customers = stored(global_row_number(bought.select("customer_id_hash").distinct(), [F.col("customer_id_hash")], "customer"), "customers")
     products = stored(global_row_number(bought.select("stock_code").distinct(), [F.col("stock_code")], "product"), "products")
-    purchases = stored(bought.join(customers, "customer_id_hash").join(products, "stock_code").select("customer", "product", "invoices"), "numbered-purchases")
+    # Lines are counted by short numbers, and moved once for it.
+    numbered = bought.join(customers, "customer_id_hash").join(products, "stock_code").select("customer", "product", "invoice_no").repartition("customer", "product")
+    purchases = stored(numbered.groupBy("customer", "product").agg(F.count_distinct("invoice_no").cast("float").alias("invoices")), "numbered-purchases")
     als = ALS(
         userCol="customer", itemCol="product", ratingCol="invoices", implicitPrefs=True, alpha=CONFIDENCE,
         rank=RANK, maxIter=STEPS, regParam=REGULARISATION, seed=7)

@@ -8,7 +8,7 @@ import tracemalloc
 
 import pandas as pd
 
-from ledgerline.operators import cleaning, insights, keywords, quality, retrieval, sales
+from ledgerline.operators import cleaning, insights, keywords, quality, recommend, retrieval, sales
 from ledgerline.plans import medallion
 from ledgerline.schemas import RAW_SCHEMA
 from ledgerline.sources.lake import batch_tags, read_latest
@@ -133,3 +133,14 @@ def test_a_merge_compares_only_the_months_of_its_export(spark, tmp_path, monkeyp
     assert sorted((r["sale_month"].month, r["stock_code"], r["unit_price"], r["revenue"]) for r in merged) == [(1, "2", 3.0, 3.0), (1, "3", 3.0, 3.0), (2, "2", 1.0, 1.0), (3, "2", 5.0, 5.0)]
     medallion.merge_load(spark, str(tmp_path), bronze(), "salt")
     assert compared == [1, 0] and read_latest(spark, f"{tmp_path}/silver").count() == 4
+
+
+def test_purchases_are_counted_by_numbers(spark, monkeypatch):
+    kept = []
+    store = recommend.stored
+    monkeypatch.setattr(recommend, "stored", lambda df, label: kept.append((label, plan(df))) or store(df, label))
+    lines = [("a", "1", "i1"), ("a", "1", "i1"), ("a", "1", "i2"), ("a", "2", "i1"), ("b", "2", "i3")]
+    found = recommend.recommend_products(spark.createDataFrame(lines, "customer_id_hash string, stock_code string, invoice_no string"))
+    assert [tuple(r)[:3] for r in found.collect()] == [("b", 1, "1")]
+    grouped = [line for _, text in kept for line in text.splitlines() if "Aggregate" in line and "invoice_no" in line]
+    assert grouped and not [line for line in grouped if "customer_id_hash" in line]
