@@ -135,6 +135,15 @@ def test_a_merge_compares_only_the_months_of_its_export(spark, tmp_path, monkeyp
     assert compared == [1, 0] and read_latest(spark, f"{tmp_path}/silver").count() == 4
 
 
+def test_rule_audits_count_keys_in_as_many_tasks_as_the_session_has_partitions(spark):
+    row = lambda invoice, month="01", customer=7.0: (invoice, "2", "cup", 1.0, f"2024-{month}-01 10:00:00", 1.0, customer, "France", 1.0)
+    rows = [row("1"), row("1"), row("1"), row("2", "02"), row("C3", "02"), row("4", "02", None), row("4", "xx")]
+    bronze = cleaning.bronze(spark.createDataFrame(rows, RAW_SCHEMA))
+    assert [r["lines"] for r in quality.rule_violations(bronze).orderBy("rule_order").collect()] == [1, 2, 0, 0, 0, 0, 2]
+    for audit in (quality.rule_violations(bronze),):
+        assert re.search(r"RepartitionByExpression \[customer_id#\d+L?, invoice_no#\d+\], \d+", plan(audit))
+
+
 def test_purchases_are_counted_by_numbers(spark, monkeypatch):
     kept = []
     store = recommend.stored
