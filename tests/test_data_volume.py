@@ -140,7 +140,10 @@ def test_rule_audits_count_keys_in_as_many_tasks_as_the_session_has_partitions(s
     rows = [row("1"), row("1"), row("1"), row("2", "02"), row("C3", "02"), row("4", "02", None), row("4", "xx")]
     bronze = cleaning.bronze(spark.createDataFrame(rows, RAW_SCHEMA))
     assert [r["lines"] for r in quality.rule_violations(bronze).orderBy("rule_order").collect()] == [1, 2, 0, 0, 0, 0, 2]
-    for audit in (quality.rule_violations(bronze),):
+    monthly = quality.rule_violations_by_month(bronze).where("rule IN ('missing_required', 'duplicate')").collect()
+    assert {(r["sale_month"] and r["sale_month"].month, r["rule"]): r["lines"] for r in monthly} == {
+        (1, "missing_required"): 0, (1, "duplicate"): 2, (2, "missing_required"): 1, (2, "duplicate"): 0, (None, "missing_required"): 1, (None, "duplicate"): 0}
+    for audit in (quality.rule_violations(bronze), quality.rule_violations_by_month(bronze)):
         assert re.search(r"RepartitionByExpression \[customer_id#\d+L?, invoice_no#\d+\], \d+", plan(audit))
 
 
