@@ -156,3 +156,11 @@ def test_purchases_are_counted_by_numbers(spark, monkeypatch):
     assert [tuple(r)[:3] for r in found.collect()] == [("b", 1, "1")]
     grouped = [line for _, text in kept for line in text.splitlines() if "Aggregate" in line and "invoice_no" in line]
     assert grouped and not [line for line in grouped if "customer_id_hash" in line]
+
+
+def test_product_totals_do_not_sort_lines(spark):
+    lines = spark.createDataFrame([("1", "cup", 2.0, 1.5), ("1", None, 1.0, 0.1), ("1", "mug", 1.0, 0.2), ("2", None, 1.0, None)], "stock_code string, description string, quantity double, revenue double")
+    totals = sales.product_totals(lines)
+    assert sorted(tuple(r) for r in totals.collect()) == [("1", "mug", 4.0, 1.8), ("2", None, 1.0, None)]
+    below = totals._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0].rpartition("HashAggregate")[2]
+    assert "Sort" not in below
