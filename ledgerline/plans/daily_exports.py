@@ -59,8 +59,10 @@ def decide(files: DataFrame, root: str, salt: str, at=None) -> DataFrame:
     passing = cleaning.hash_pii(parsed.where(cleaning.passes_filters()), salt)
     sales = stored(cleaning.calendar_columns(cleaning.add_line_revenue(passing)).select(*SILVER_COLUMNS, "record_no", "line"), "export-sales")
 
-    months = [r[0] for r in sales.select(month_label()).distinct().collect()]
-    before = read_stream_silver(spark, root, months).select(*SILVER_COLUMNS)
+    # A key holds the invoice time, so stored lines from other days have none of the new keys.
+    day = F.unix_date("sale_date")
+    dates = sales.select(month_label(), day).distinct().collect()
+    before = read_stream_silver(spark, root, sorted({r[0] for r in dates})).where(day.isin([r[1] for r in dates])).select(*cleaning.LINE_COLUMNS)
     ties = [F.col("line").isNotNull(), F.col("line.source_file"), F.col("record_no")]
     order = Window.partitionBy(*SILVER_KEY).orderBy(*cleaning.survivor_order(raw_ties=False), *ties)
     ranked = sales.unionByName(before, allowMissingColumns=True).withColumn("kept", F.row_number().over(order) == 1).where("line IS NOT NULL")

@@ -92,3 +92,8 @@ def test_merging_equals_cleaning_everything(spark, folder):
     want = cleaning.silver(bronze_of(spark, data_dir).unionByName(good), SAMPLE_SALT)
     assert _rows(read_stream_silver(spark, root).select(*SILVER_COLUMNS)) == _rows(want.select(*SILVER_COLUMNS))
     assert report.agg(F.sum("records")).first()[0] == parse_exports(files.dropDuplicates(["path"])).count()
+
+
+def test_only_stored_lines_of_the_same_days_are_compared(spark, root):
+    plan = daily_exports.decide(_files(spark), root, SAMPLE_SALT)._jdf.queryExecution().optimizedPlan().toString()
+    assert [line for line in plan.splitlines() if "Filter" in line and "unix_date(sale_date#" in line]
